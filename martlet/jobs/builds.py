@@ -48,7 +48,7 @@ def ledger_date_backfill(spark: SparkSession, base: str, first_day: dt.date = BA
     if path is None:
         path = new_location(spark, "ledger_by_date")
         full = marts.transactions(src, capped=False)
-        full.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(path)
+        marts.by_date(full).write.partitionBy("transaction_date").parquet(path)
     return builds.backfill_dates(spark, src, path, first_day, last_day)
 
 

@@ -9,30 +9,25 @@ partitioned by transaction date under the session's storage root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlet.plans import marts
+from martlet.plans.marts import by_date
 from martlet.plans.quality import key_audit_of
 from martlet.plans.staging import stage
 from martlet.sources.store import new_location
 from martlet.sources.tables import Sources, publish_view, read_source
 from martlet.sources.schemas import declared_schema
 
-# Files per transaction date when a ledger is written: rows of one date are
-# spread over this many writer tasks so a busy day never lands in one task.
-DATE_SPREAD = 8
-
-
 def write_ledger(spark: SparkSession, ledger: DataFrame, name: str) -> DataFrame:
-    """Write ``ledger`` partitioned by transaction date to a new location and read it back."""
+    """Write ``ledger`` partitioned by transaction date to a new location and read it back.
+
+    The rows are rebalanced on the date before the write: adaptive execution
+    keeps each date in as few files as its size allows, splits a busy date
+    over several writer tasks and merges quiet ones, instead of every task
+    writing a small file for every date it happens to hold.
+    """
     path = new_location(spark, name)
-    spread = F.pmod(F.xxhash64("transaction_id", "transaction_type", "item_sk"), F.lit(DATE_SPREAD))
-    (
-        ledger.repartition("transaction_date", spread)
-        .write.mode("overwrite")
-        .partitionBy("transaction_date")
-        .parquet(path)
-    )
+    by_date(ledger).write.partitionBy("transaction_date").parquet(path)
     return spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
 
 

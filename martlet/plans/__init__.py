@@ -1 +1,17 @@
 """Model and report plans built from the operators."""
+
+from importlib import resources
+
+# Queries whose result DuckDB can state exactly over the raw tables (registered
+# as views under their table names); each has a ``<name>.sql`` file here.
+REFERENCE_SQL = (
+    "transactions_uncapped", "daily_channel_sales", "store_net_sales_monthly", "sales_by_state_month",
+    "store_monthly_rank", "returns_by_reason", "return_rate_by_item", "cross_channel_customers", "orphan_returns",
+    "stockout_weeks", "inventory_latest_on_hand", "basket_stats_by_store", "ship_lag_by_mode",
+    "duplicate_delivery_report", "item_current_version", "promotion_lift", "weekday_sales_pivot",
+)
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement that states what query ``name`` returns."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -121,7 +121,7 @@ def backfill_dates(spark: SparkSession, src: Sources, path: str, first_day: dt.d
     facts_in_range = _DateKeyedSources(src, keys)
     ledger = marts.transactions(facts_in_range, capped=False)
     in_range = ledger.where(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
-    overwrite_partitions(in_range.hint("rebalance", "transaction_date"), path, ["transaction_date"])
+    overwrite_partitions(marts.by_date(in_range), path, ["transaction_date"])
     stored = spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
     return stored.where(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
 

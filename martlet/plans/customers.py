@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.ranking import add_positions, ntile_score
 from martlet.plans.channels import returns_lines, sales_lines
-from martlet.plans.reports import ZERO, with_date
+from martlet.plans.reports import with_date, zero
 from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
 
@@ -64,7 +64,7 @@ def customer_rfm(src: Sources, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     return sales.groupBy("customer_sk").agg(
         F.datediff(F.lit(as_of), F.max("date")).cast("int").alias("recency_days"),
         F.countDistinct("channel", "number").alias("frequency"),
-        F.sum(F.coalesce("ext_sales_price", ZERO)).alias("monetary"),
+        F.sum(F.coalesce("ext_sales_price", zero())).alias("monetary"),
     )
 
 
@@ -90,7 +90,7 @@ def customer_running_spend(src: Sources) -> DataFrame:
     """Spend per customer and purchase day with the running total to that day."""
     sales = with_date(_buyer_sales(src, ["ext_sales_price", "sold_date_sk"]), src, "sold_date_sk")
     daily = sales.groupBy("customer_sk", F.col("date").alias("sold_date")).agg(
-        F.sum(F.coalesce("ext_sales_price", ZERO)).alias("day_amount")
+        F.sum(F.coalesce("ext_sales_price", zero())).alias("day_amount")
     )
     # After the daily roll-up a customer has at most one row per calendar day.
     w = Window.partitionBy("customer_sk").orderBy("sold_date").rowsBetween(Window.unboundedPreceding, 0)

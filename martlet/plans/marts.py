@@ -149,3 +149,14 @@ def transactions(src, capped: bool = True, corrected: bool = False, extra: tuple
     """The enriched signed ledger from raw tables (batch or streaming sources)."""
     facts = stage_facts(src, capped=capped, corrected=corrected, keep_loaded_at="loaded_at" in extra)
     return enrich(ledger_unenriched(facts, corrected, extra), src["customers"], src["stores"], src["date_dim"], extra)
+
+
+def by_date(ledger: DataFrame) -> DataFrame:
+    """``ledger`` rebalanced on its transaction date over the session's shuffle partition count.
+
+    Used before writing a ledger partitioned by date: each date lands in one
+    writer task (adaptive execution splits a date too large for one), so a
+    date gets one file instead of one per task.
+    """
+    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ledger.hint("rebalance", n, "transaction_date")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martlet.plans.channels import returns_lines, sales_lines
 from martlet.plans.customers import RFM_AS_OF, customer_rfm
-from martlet.plans.reports import ZERO, with_date
+from martlet.plans.reports import with_date, zero
 from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
 
@@ -118,7 +118,7 @@ def _activity_features(activity: DataFrame, as_of: dt.date) -> DataFrame:
         F.datediff(F.lit(as_of), F.max("date")).cast("double").alias("recency_days"),
         F.datediff(F.lit(as_of), F.min("date")).cast("double").alias("tenure_days"),
         F.countDistinct("channel", "number").cast("double").alias("orders"),
-        F.sum(F.coalesce("ext_sales_price", ZERO)).cast("double").alias("spend"),
+        F.sum(F.coalesce("ext_sales_price", zero())).cast("double").alias("spend"),
         F.countDistinct("channel").cast("double").alias("channels"),
     )
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from martlet.plans.channels import known_dates, returns_lines, sales_lines
 from martlet.sources.tables import Sources
 
-ZERO = F.lit(0).cast("decimal(7,2)")
+
+def zero() -> F.Column:
+    """A decimal(7,2) zero, the type of raw money columns."""
+    return F.lit(0).cast("decimal(7,2)")
 
 
 def _month(c: str = "date") -> F.Column:
@@ -89,7 +92,7 @@ def store_monthly_rank(src: Sources) -> DataFrame:
         src, "ss_sold_date_sk",
     )
     monthly = ss.groupBy(_month().alias("month"), F.col("ss_store_sk").alias("store_sk")).agg(
-        F.sum(F.coalesce("ss_ext_sales_price", ZERO)).alias("revenue")
+        F.sum(F.coalesce("ss_ext_sales_price", zero())).alias("revenue")
     )
     w = Window.partitionBy("month").orderBy(F.desc("revenue"))
     return monthly.withColumn("rank", F.dense_rank().over(w).cast("int"))
@@ -108,10 +111,10 @@ def weekday_sales_pivot(src: Sources) -> DataFrame:
     pivoted = (
         joined.groupBy(F.col("ss_store_sk").alias("store_sk"))
         .pivot("dow", list(range(7)))
-        .agg(F.sum(F.coalesce("ss_ext_sales_price", ZERO)))
+        .agg(F.sum(F.coalesce("ss_ext_sales_price", zero())))
     )
-    zero = F.lit(0).cast("decimal(17,2)")
-    return pivoted.select("store_sk", *[F.coalesce(F.col(str(i)), zero).alias(d) for i, d in enumerate(WEEKDAYS)])
+    none = F.lit(0).cast("decimal(17,2)")
+    return pivoted.select("store_sk", *[F.coalesce(F.col(str(i)), none).alias(d) for i, d in enumerate(WEEKDAYS)])
 
 
 def basket_stats_by_store(src: Sources) -> DataFrame:
@@ -120,7 +123,7 @@ def basket_stats_by_store(src: Sources) -> DataFrame:
         F.col("ss_store_sk").isNotNull()
     )
     tickets = ss.groupBy("ss_store_sk", "ss_ticket_number").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("ss_ext_sales_price", ZERO)).alias("value")
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("ss_ext_sales_price", zero())).alias("value")
     )
     return tickets.groupBy(F.col("ss_store_sk").alias("store_sk")).agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -139,7 +142,7 @@ def sales_rollup_channel_year_month(src: Sources) -> DataFrame:
         "channel", F.year("date").alias("year"), F.month("date").alias("month"), "ext_sales_price"
     )
     rolled = dated.rollup("channel", "year", "month").agg(
-        F.sum(F.coalesce("ext_sales_price", ZERO)).alias("revenue"),
+        F.sum(F.coalesce("ext_sales_price", zero())).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.grouping_id().alias("__gid"),
     )
@@ -230,7 +233,7 @@ def category_year_over_year(src: Sources) -> DataFrame:
     cats = item_category(src)
     joined = lines.join(cats, lines["item_sk"] == cats["item_key"], "inner")
     yearly = joined.groupBy("category", F.year("date").alias("year")).agg(
-        F.sum(F.coalesce("ext_sales_price", ZERO)).alias("revenue")
+        F.sum(F.coalesce("ext_sales_price", zero())).alias("revenue")
     )
     prior = yearly.select(
         F.col("category").alias("p_category"), (F.col("year") + 1).alias("p_year"),

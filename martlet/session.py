@@ -14,6 +14,9 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Listing a table partitioned by day launches one task per folder by
+    # default; a few dozen listing tasks cover thousands of folders.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
