@@ -26,3 +26,15 @@ def strip_prefix(
     """Select expressions renaming ``columns`` in order, leaving out ``drop``."""
     dropped = set(drop)
     return [F.col(c).alias(short_name(c, prefix, overrides)) for c in columns if c not in dropped]
+
+
+def renamed(
+    columns: Iterable[str],
+    prefix: str | None,
+    overrides: Mapping[str, str] | None = None,
+    drop: Iterable[str] = (),
+) -> tuple[list[str], list[str]]:
+    """(source names, staged names) of ``columns`` in order, leaving out ``drop``."""
+    dropped = set(drop)
+    kept = [c for c in columns if c not in dropped]
+    return kept, [short_name(c, prefix, overrides) for c in kept]

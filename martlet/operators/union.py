@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,8 +25,9 @@ def union_relations(
     order: list[str] = []
     types: dict[str, T.DataType] = {}
     origin: dict[str, str] = {}
-    for name, df in relations:
-        for field in df.schema.fields:
+    schemas = [df.schema for _, df in relations]
+    for (name, df), schema in zip(relations, schemas):
+        for field in schema.fields:
             if field.name not in types:
                 order.append(field.name)
                 types[field.name] = field.dataType
@@ -40,15 +40,26 @@ def union_relations(
                     f" but {field.dataType.simpleString()} in {name!r}"
                 )
     parts = []
-    for name, df in relations:
-        present = set(df.columns)
-        cols = [
-            (F.col(c).cast(types[c]) if c in present else F.lit(None).cast(types[c])).alias(c) for c in order
-        ]
+    for (name, df), schema in zip(relations, schemas):
+        present = {f.name: f.dataType for f in schema.fields}
+        exprs = []
         if source_column is not None:
-            cols = [F.lit(name).alias(source_column)] + cols
-        parts.append(df.select(*cols))
+            exprs.append(f"{_quote_text(name)} AS `{source_column}`")
+        for c in order:
+            t = types[c].simpleString()
+            if present.get(c) == types[c]:
+                exprs.append(f"`{c}`")
+            elif c in present:
+                exprs.append(f"CAST(`{c}` AS {t}) AS `{c}`")
+            else:
+                exprs.append(f"CAST(NULL AS {t}) AS `{c}`")
+        # One expression list per input: the plan is built in a single call.
+        parts.append(df.selectExpr(*exprs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionAll(p)
     return out
+
+
+def _quote_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

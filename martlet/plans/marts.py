@@ -77,6 +77,8 @@ def returns_superset(facts: StagedFacts) -> DataFrame:
 
 
 def _extra(u: DataFrame, extra: tuple[str, ...]) -> list[str]:
+    if not extra:
+        return []
     return [c for c in extra if c in u.columns]
 
 

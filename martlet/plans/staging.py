@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.keys import surrogate_key
 from martlet.operators.cap import cap_rows
-from martlet.operators.rename import strip_prefix
+from martlet.operators.rename import renamed
 from martlet.sources.schemas import LOADED_AT, declared_columns
 
 
@@ -87,16 +87,21 @@ def stage(
     other channels never share an id.
     """
     spec = STAGE_SPECS[table]
-    source_cols = [c for c in declared_columns(table) if c in df.columns]
-    head = []
+    present = set(df.columns)
+    source_cols = [c for c in declared_columns(table) if c in present]
+    head, head_names = [], []
     if spec.key:
         parts = list(spec.key_parts)
         if corrected and spec.tag:
             parts = [F.lit(spec.tag)] + parts
-        head.append(surrogate_key(*parts).alias(spec.key))
+        head.append(surrogate_key(*parts))
+        head_names.append(spec.key)
     if spec.tag:
-        head.append(F.lit(spec.tag).alias("transaction_type"))
-    body = strip_prefix(source_cols, spec.prefix, spec.overrides, drop=[LOADED_AT])
-    tail = [F.col(LOADED_AT)] if keep_loaded_at and LOADED_AT in df.columns else []
+        head.append(F.lit(spec.tag))
+        head_names.append("transaction_type")
+    old, new = renamed(source_cols, spec.prefix, spec.overrides, drop=[LOADED_AT])
+    tail = [LOADED_AT] if keep_loaded_at and LOADED_AT in present else []
     raw = cap_rows(df, spec.cap) if capped else df
-    return raw.select(*head, *body, *tail)
+    # Columns are passed by name and renamed in one step, so building the plan
+    # costs a couple of calls into the JVM instead of one per column.
+    return raw.select(*head, *old, *tail).toDF(*head_names, *new, *tail)
