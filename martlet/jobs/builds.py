@@ -7,6 +7,7 @@ the session's storage root (``spark.checkpoint.dir``) when none is given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,8 +147,9 @@ def nightly_build(spark: SparkSession, base: str, run_at: dt.datetime | None = N
 
     def build(model: str, make) -> DataFrame:
         if model not in done:
-            path = f"{root}/{model}"
-            make().write.mode("overwrite").parquet(path)
+            # A new folder per attempt: a restart never writes over what an earlier attempt left.
+            path = f"{root}/{model}-{uuid.uuid4().hex[:8]}"
+            make().write.parquet(path)
             count = spark.read.parquet(path).count()
             spark.createDataFrame([(model, count, path)], BUILD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
                 log_path)

@@ -17,6 +17,7 @@ independent of the rule set.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,12 +53,23 @@ class StagedFacts:
     web_returns: DataFrame
 
 
+FACTS = ("store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns")
+
+
 def stage_facts(src, capped: bool, corrected: bool = False, keep_loaded_at: bool = False) -> StagedFacts:
-    """Stage the six fact tables of ``src`` (anything mapping a table name to a DataFrame)."""
-    return StagedFacts(**{
-        t: stage(src[t], t, capped=capped, corrected=corrected, keep_loaded_at=keep_loaded_at)
-        for t in ("store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns")
-    })
+    """Stage the six fact tables of ``src`` (anything mapping a table name to a DataFrame).
+
+    With caps, each table's cap needs one small counting job; the six are
+    submitted together so they share the cluster instead of running in turn.
+    """
+    def one(t: str) -> DataFrame:
+        return stage(src[t], t, capped=capped, corrected=corrected, keep_loaded_at=keep_loaded_at)
+
+    if not capped:
+        return StagedFacts(**{t: one(t) for t in FACTS})
+    with ThreadPoolExecutor(max_workers=len(FACTS)) as pool:
+        staged = dict(zip(FACTS, pool.map(one, FACTS)))
+    return StagedFacts(**staged)
 
 
 def sales_superset(facts: StagedFacts) -> DataFrame:
