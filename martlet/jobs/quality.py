@@ -55,8 +55,13 @@ DIMENSION_KEYS = {"date_dim": "d_date_sk", "item": "i_item_sk", "customers": "cu
 
 
 def tested_relations(src: Sources) -> list[quality.KeyedRelation]:
-    """The twelve keyed relations of the build, as their jobs build them (caps included)."""
-    facts = marts.stage_facts(src, capped=True)
+    """The twelve keyed relations of the build, as their jobs build them (caps included).
+
+    Each capped fact table feeds three tested models; capped relations hold a
+    bounded number of rows, so they are cached once instead of recomputed.
+    """
+    staged = marts.stage_facts(src, capped=True)
+    facts = marts.StagedFacts(**{t: getattr(staged, t).cache() for t in marts.FACTS})
     return [
         ("stage_store_sales", "sale_id", facts.store_sales),
         ("stage_catalog_sales", "sale_id", facts.catalog_sales),
