@@ -102,7 +102,7 @@ def sales_unioned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def returns_unioned(spark: SparkSession, base: str) -> DataFrame:
-    """Capped staged returns of all channels in seven columns, reference rules."""
+    """Capped staged returns of all channels in seven columns, warehouse rules."""
     facts = marts.stage_facts(Sources(spark, base), capped=True)
     return publish_view(marts.returns_unioned(facts), "returns_unioned")
 
@@ -126,7 +126,7 @@ def ledger_unenriched(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, base: str) -> DataFrame:
-    """The ledger as the reference build makes it: capped facts, reference rules.
+    """The ledger as the warehouse build makes it: capped facts, warehouse rules.
 
     Also runs the key checks on ``transaction_id`` and publishes them as the
     view ``transactions_key_checks``.
@@ -143,7 +143,7 @@ def transactions_duplicate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transactions_uncapped(spark: SparkSession, base: str) -> DataFrame:
-    """Reference rules over every fact row, written partitioned by transaction date."""
+    """Warehouse rules over every fact row, written partitioned by transaction date."""
     ledger = marts.transactions(Sources(spark, base), capped=False)
     return publish_view(write_ledger(spark, ledger, "transactions_uncapped"), "transactions_uncapped")
 

@@ -69,7 +69,7 @@ def merge_ledger_batches(spark: SparkSession, src: Sources, location: str,
     """Bring the stored ledger up to the last cutoff, one committed batch per cutoff.
 
     Each batch holds the fact rows loaded after the previous cutoff and up to
-    its own, built by the uncapped reference rules plus ``loaded_at``. A line
+    its own, built by the uncapped warehouse rules plus ``loaded_at``. A line
     (transaction type and id) keeps the row of its latest load; identical
     copies collapse. The cutoff is recorded only with the batch's commit, so a
     restart resumes after the last committed cutoff.

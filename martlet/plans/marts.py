@@ -2,7 +2,7 @@
 
 Three rule sets share one code path:
 
-* ``reference``: the ledger exactly as the original warehouse build computes
+* ``warehouse rules`` (default): the ledger exactly as the warehouse build computes
   it, slips included: in the returns union ``call_center_sk`` lands in
   ``store_sk`` (so store returns lose their store and catalog returns look up
   the store sharing their call-centre number), catalog returns keep their
@@ -11,7 +11,7 @@ Three rule sets share one code path:
 * ``corrected``: store returns keep their store, catalog returns carry their
   call centre and amount, and ids hash the transaction type first.
 
-Capping (the reference build keeps a fixed number of rows per fact table) is
+Capping (the warehouse build keeps a fixed number of rows per fact table) is
 independent of the rule set.
 """
 
@@ -107,7 +107,7 @@ def sales_unioned(facts: StagedFacts, extra: tuple[str, ...] = ()) -> DataFrame:
 def returns_unioned(facts: StagedFacts, corrected: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Returns with one customer: the store customer, else the returning one.
 
-    Reference rules: seven columns, ``store_sk`` holds the call centre and
+    Warehouse rules: seven columns, ``store_sk`` holds the call centre and
     ``return_amt`` is null on catalog returns. Corrected: eight columns with
     both keys and the catalog amount.
     """

@@ -3,7 +3,7 @@
 Each fact table is optionally capped, given a hashed line key and a channel
 tag, and renamed; each dimension is renamed only. The specs below record, per
 table, the source prefix, renames that differ from plain prefix stripping, the
-key and its parts, the channel tag and the row cap the reference build uses.
+key and its parts, the channel tag and the row cap the warehouse build uses.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ def run_to_end(query) -> None:
 
 
 def stream_ledger(spark: SparkSession, base: str, sink: str, checkpoint: str) -> DataFrame:
-    """Append enriched ledger rows (uncapped reference rules) as fact files arrive.
+    """Append enriched ledger rows (uncapped warehouse rules) as fact files arrive.
 
     Facts are stream-static left-joined to the current customers, stores and
     calendar. Rows are appended once and never updated; the file sink's
