@@ -29,8 +29,8 @@ from martlet.sources.store import checkpointed
 
 #: Sketches compared in one task at once; larger groups are dealt over tasks in pairs of blocks.
 BLOCK = 4096
-#: How far a sketch distance must lie under the limit for the link to be taken for granted while searching. It is verified all the same.
-SLACK = 4
+#: So many ids take a few dozen MB in a broadcast. More of them are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,15 @@ class Similarity:
         """Most elements that two linked sets with so many elements in sum can fail to share."""
         return (100 - self.percent) * sizes // (100 + self.percent)
 
+    def granted(self, most: np.ndarray, parts: int) -> np.ndarray:
+        """Sketch distance below which a link is taken for granted while searching, though verified later.
+
+        Elements that toggle the same bit hide each other. At the limit their
+        number is about Poisson; this leaves four deviations for it.
+        """
+        hidden = most * most / (128 * parts)
+        return np.floor(most - 4 - 2 * (hidden + 4 * np.sqrt(hidden)))
+
     def linked(self, common: int, a: int, b: int) -> bool:
         return 100 * common >= self.percent * (a + b - common)
 
@@ -94,7 +103,7 @@ def shingle_sets(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: s
 
 
 def _part_keys(sketches: DataFrame) -> DataFrame:
-    """A key for each part of each sketch: ``key, doc_id, band``."""
+    """A key for each part of each sketch: ``key, doc_id``. The last six bits of a key are its band."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,25 +113,30 @@ def _part_keys(sketches: DataFrame) -> DataFrame:
                 sizes = [len(v) for v in values]
                 bands = np.repeat(part.column("band").to_numpy(), sizes)
                 index = np.concatenate([np.arange(n) for n in sizes]).astype(np.uint64)
-                keys = mix(np.concatenate(values) ^ mix(index + (bands.astype(np.uint64) << np.uint64(40)) + np.uint64(1)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(part.column("doc_id").to_numpy(), sizes)), pa.array(bands)], names=["key", "doc_id", "band"])
+                keys = mix(np.concatenate(values) ^ mix(index + np.uint64(1))) & ~np.uint64(63) | bands.astype(np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(part.column("doc_id").to_numpy(), sizes))], names=["key", "doc_id"])
 
-    return sketches.select("doc_id", "band", "words").mapInArrow(cut, "key long, doc_id long, band int")
+    return sketches.select("doc_id", "band", "words").mapInArrow(cut, "key long, doc_id long")
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
     """Documents that agree in a part: ``members`` and ``name`` identify the group. Equal groups of several parts come once."""
     shared = _part_keys(sketches).selectExpr("*", "count(*) over (partition by key) as members", "sum(xxhash64(doc_id) >> 20) over (partition by key) as name").where("members > 1")
-    return shared.select("members", "name", "band", "doc_id").distinct()
+    return shared.selectExpr("members", "name", "int(key & 63) as band", "doc_id").distinct()
+
+
+def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, without a shuffle of the others as long as the ids are few."""
+    ids = checkpointed(ids.distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def compare(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, rule: Similarity, slack: int | None) -> list[tuple[int, int, bool]]:
+def compare(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, rule: Similarity, exhaustive: bool) -> list[tuple[int, int, bool]]:
     """Pairs of documents to verify, and whether each is taken for granted.
 
-    Documents are reached from one another where their sketches are nearer than
-    the limit by ``slack`` bits. Nearly as near ones are returned unless both
-    were reached from the same document. Without a slack, all that may be
-    linked are returned.
+    Documents are reached from one another where their sketches grant a link.
+    Others that may be linked are returned unless both were reached from the
+    same document. exhaustive: grant nothing, return all that may be linked.
     """
     label, open_ = np.full(len(ids), -1), np.arange(len(ids))
     sure, unsure = [], []
@@ -135,7 +149,7 @@ def compare(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, rule: Simila
             at = reached.pop()
             apart = np.bitwise_count(values[open_] ^ values[at]).sum(1, dtype=np.int64)
             most = rule.most_apart(sizes[open_] + sizes[at])
-            near = apart <= most - slack if slack is not None else np.zeros(len(open_), bool)
+            near = np.zeros(len(open_), bool) if exhaustive else apart <= rule.granted(most, values.shape[1])
             unsure += [(at, other) for other in open_[(apart <= most) & ~near].tolist()]
             new = open_[near]
             label[new] = root
@@ -146,10 +160,10 @@ def compare(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, rule: Simila
     return [(int(min(ids[a], ids[b])), int(max(ids[a], ids[b])), known) for a, b, known in pairs]
 
 
-def _pairs(groups: DataFrame, sketches: DataFrame, rule: Similarity, slack: int | None) -> DataFrame:
+def _pairs(groups: DataFrame, sketches: DataFrame, rule: Similarity, exhaustive: bool = False) -> DataFrame:
     """Distinct pairs ``a, b`` to verify. Groups over BLOCK are dealt out so that any two members meet in some task."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = groups.join(sketches, ["doc_id", "band"]).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int"))
+    rows = groups.join(_restricted(sketches, groups.select("doc_id")), ["doc_id", "band"]).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int"))
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))
     rows = rows.withColumn("other", F.explode(other)).select("name", "members", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "n_shingles", "words")
     n_tasks = max(1, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
@@ -164,16 +178,16 @@ def _pairs(groups: DataFrame, sketches: DataFrame, rule: Similarity, slack: int
         found: set[tuple[int, int, bool]] = set()
         for a, b in zip(cuts, cuts[1:]):
             own = np.frombuffer(b"".join(values[a:b].to_pylist()), np.uint64).reshape(b - a, -1)
-            found.update(compare(ids[a:b], sizes[a:b], own, rule, slack))
+            found.update(compare(ids[a:b], sizes[a:b], own, rule, exhaustive))
         columns = list(zip(*sorted(found))) or [[], [], []]
         return pa.Table.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.bool_())], names=["a", "b", "sure"])
 
-    return rows.groupBy("task").applyInArrow(search, "a long, b long, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure"))
+    return checkpointed(rows.groupBy("task").applyInArrow(search, "a long, b long, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """``pairs`` with ``linked``, from the shingles of both whole texts."""
-    needed = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    needed = _restricted(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sure", "text_a", "text_b")
 
@@ -205,13 +219,13 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     nodes = sets.join(classes.select(*same, F.col("node").alias("doc_id")), [*same, "doc_id"], "left_semi")
     sketches = nodes.select("doc_id", "n_shingles", F.explode("sketches").alias("s")).select("doc_id", "n_shingles", "s.band", "s.words")
     groups = checkpointed(_groups(sketches))
-    checked = checkpointed(_verified(_pairs(groups, sketches, rule, SLACK), docs, rule))
+    checked = checkpointed(_verified(_pairs(groups, sketches, rule), docs, rule))
     links = checked.where("linked").select("a", "b")
     # A link taken for granted that does not hold may have hidden others of its groups.
     wrong = checked.where("sure and not linked").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if not wrong.isEmpty():
         again = groups.join(groups.join(wrong, "doc_id", "left_semi").select("name", "members", "band").distinct(), ["name", "members", "band"], "left_semi")
-        links = links.unionByName(_verified(_pairs(again, sketches, rule, None), docs, rule).where("linked").select("a", "b"))
+        links = links.unionByName(_verified(_pairs(again, sketches, rule, exhaustive=True), docs, rule).where("linked").select("a", "b"))
     found = components(links)
     placed = sets.select("doc_id", *same).join(classes, same, "left").join(found, "node", "left")
     return placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
