@@ -7,9 +7,9 @@ by some d, and the sketch is cut into d + 1 parts, so that two linked documents
 agree in at least one whole part. Documents that agree in a part are compared
 by their sketches, and pairs that may be linked by their shingles.
 
-Documents with equal sets are one node from the start. Among the members of a
-part, a document that is already reached needs no more comparisons, so a large
-group of near copies costs no more than its size.
+Documents with equal sets are one node from the start. Among the documents that
+agree in a part, those that links already join need no more comparisons, so a
+large group of near copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -49,15 +49,6 @@ class Similarity:
         """Most elements that two linked sets with so many elements in sum can fail to share."""
         return (100 - self.percent) * sizes // (100 + self.percent)
 
-    def granted(self, most: np.ndarray, parts: int) -> np.ndarray:
-        """Sketch distance below which a link is taken for granted while searching, though verified later.
-
-        Elements that toggle the same bit hide each other. At the limit their
-        number is about Poisson; this leaves four deviations for it.
-        """
-        hidden = most * most / (128 * parts)
-        return np.floor(most - 4 - 2 * (hidden + 4 * np.sqrt(hidden)))
-
     def linked(self, common: int, a: int, b: int) -> bool:
         return 100 * common >= self.percent * (a + b - common)
 
@@ -120,9 +111,10 @@ def _part_keys(sketches: DataFrame) -> DataFrame:
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
-    """Documents that agree in a part: ``members`` and ``name`` identify the group. Equal groups of several parts come once."""
-    shared = _part_keys(sketches).selectExpr("*", "count(*) over (partition by key) as members", "sum(xxhash64(doc_id) >> 20) over (partition by key) as name").where("members > 1")
-    return shared.selectExpr("members", "name", "int(key & 63) as band", "doc_id").distinct()
+    """Documents that agree in a part: ``members``, ``name`` and ``band`` identify the group, ``leader`` is its smallest id. Equal groups of several parts come once."""
+    window = "over (partition by key)"
+    shared = _part_keys(sketches).selectExpr("*", f"count(*) {window} as members", f"sum(xxhash64(doc_id) >> 20) {window} as name", f"min(doc_id) {window} as leader").where("members > 1")
+    return shared.selectExpr("members", "name", "int(key & 63) as band", "leader", "doc_id").distinct()
 
 
 def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -131,78 +123,82 @@ def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def compare(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, rule: Similarity, exhaustive: bool) -> list[tuple[int, int, bool]]:
-    """Pairs of documents to verify, and whether each is taken for granted.
-
-    Documents are reached from one another where their sketches grant a link.
-    Others that may be linked are returned unless both were reached from the
-    same document. exhaustive: grant nothing, return all that may be linked.
+class Linker:
+    """Finds the links among some documents group by group, and remembers what they join."""
+
+    def __init__(self, ids: list[int], texts: pa.Array, rule: Similarity):
+        self.rule, self.ids = rule, ids
+        self.rows: dict[int, list[int]] = {}
+        for i, d in enumerate(ids):
+            self.rows.setdefault(d, []).append(i)
+        values, bounds = shingles(*words(texts), rule.width)
+        self.sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        self.sizes = np.diff(bounds)
+        self.joined = np.arange(len(ids))
+        self.members = {i: [i] for i in range(len(ids))}
+        self.apart: set[tuple[int, int]] = set()
+        self.links: list[tuple[int, int]] = []
+
+    def _linked(self, a: int, b: int) -> bool:
+        pair = min(a, b), max(a, b)
+        if pair in self.apart:
+            return False
+        common = len(np.intersect1d(self.sets[a], self.sets[b], assume_unique=True))
+        if not self.rule.linked(common, len(self.sets[a]), len(self.sets[b])):
+            self.apart.add(pair)
+            return False
+        self.links.append((self.ids[pair[0]], self.ids[pair[1]]))
+        old, new = sorted((self.joined[a], self.joined[b]), key=lambda x: len(self.members[x]))
+        self.joined[self.members[old]] = new
+        self.members[new] += self.members.pop(old)
+        return True
+
+    def search(self, documents: list[int], band: int) -> None:
+        """Join all documents of a group that links join. Each is compared with those that are not joined to it yet."""
+        own = np.array([i for d in documents for i in self.rows[d]])
+        if (self.joined[own] == self.joined[own[0]]).all():
+            return
+        parts = self.rule.parts(band)
+        values = np.stack([sketch(self.sets[i], parts) for i in own])
+        for at, doc in enumerate(own.tolist()):
+            rest = at + 1 + np.flatnonzero(self.joined[own[at + 1 :]] != self.joined[doc])
+            if not len(rest):
+                continue
+            apart = np.bitwise_count(values[rest] ^ values[at]).sum(1, dtype=np.int64)
+            near = rest[apart <= self.rule.most_apart(self.sizes[own[rest]] + self.sizes[doc])]
+            for other in own[near].tolist():
+                if self.joined[other] != self.joined[doc]:
+                    self._linked(doc, other)
+
+
+def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Links ``a, b`` that join all documents of each group that any links join.
+
+    Groups with the same leader share a task, as they share most documents.
+    Groups over BLOCK are dealt out so that any two members meet in some task.
     """
-    label, open_ = np.full(len(ids), -1), np.arange(len(ids))
-    sure, unsure = [], []
-    for root in range(len(ids)):
-        if label[root] >= 0:
-            continue
-        label[root], reached = root, [root]
-        open_ = open_[open_ != root]
-        while reached and len(open_):
-            at = reached.pop()
-            apart = np.bitwise_count(values[open_] ^ values[at]).sum(1, dtype=np.int64)
-            most = rule.most_apart(sizes[open_] + sizes[at])
-            near = np.zeros(len(open_), bool) if exhaustive else apart <= rule.granted(most, values.shape[1])
-            unsure += [(at, other) for other in open_[(apart <= most) & ~near].tolist()]
-            new = open_[near]
-            label[new] = root
-            sure += [(at, other) for other in new.tolist()]
-            reached += new.tolist()
-            open_ = open_[~near]
-    pairs = [(a, b, True) for a, b in sure] + [(a, b, False) for a, b in unsure if label[a] != label[b]]
-    return [(int(min(ids[a], ids[b])), int(max(ids[a], ids[b])), known) for a, b, known in pairs]
-
-
-def _pairs(groups: DataFrame, sketches: DataFrame, rule: Similarity, exhaustive: bool = False) -> DataFrame:
-    """Distinct pairs ``a, b`` to verify. Groups over BLOCK are dealt out so that any two members meet in some task."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = groups.join(_restricted(sketches, groups.select("doc_id")), ["doc_id", "band"]).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int"))
+    rows = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int"))
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))
-    rows = rows.withColumn("other", F.explode(other)).select("name", "members", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "n_shingles", "words")
+    rows = rows.withColumn("other", F.explode(other)).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     n_tasks = max(1, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
-    rows = rows.withColumn("task", F.pmod(F.xxhash64("name", "members", "low", "high"), F.lit(n_tasks)))
-
-    def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c, "ascending") for c in ("name", "members", "band", "low", "high", "doc_id")])
-        groups = np.stack([table.column(c).to_numpy() for c in ("name", "members", "band", "low", "high")])
-        ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
-        values = table.column("words").combine_chunks()
-        cuts = [0, *(np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(0)) + 1).tolist(), len(ids)]
-        found: set[tuple[int, int, bool]] = set()
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("leader", "low", "high"), F.lit(n_tasks))).select("task", "name", "members", "band", "low", "high", "doc_id")
+    needed = _restricted(docs, groups.select("doc_id")).join(rows.select("task", "doc_id").distinct(), "doc_id").select(F.col("task").alias("text_task"), "doc_id", "text")
+
+    def search(groups: pa.Table, texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("doc_id")
+        linker = Linker(texts.column("doc_id").to_pylist(), texts.column("text").combine_chunks(), rule)
+        names = ["name", "members", "band", "low", "high"]
+        groups = groups.sort_by([(c, "ascending") for c in [*names, "doc_id"]])
+        keys, ids, bands = np.stack([groups.column(c).to_numpy() for c in names]), groups.column("doc_id").to_pylist(), groups.column("band").to_pylist()
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(ids)]
         for a, b in zip(cuts, cuts[1:]):
-            own = np.frombuffer(b"".join(values[a:b].to_pylist()), np.uint64).reshape(b - a, -1)
-            found.update(compare(ids[a:b], sizes[a:b], own, rule, exhaustive))
-        columns = list(zip(*sorted(found))) or [[], [], []]
-        return pa.Table.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.bool_())], names=["a", "b", "sure"])
-
-    return checkpointed(rows.groupBy("task").applyInArrow(search, "a long, b long, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure")))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``pairs`` with ``linked``, from the shingles of both whole texts."""
-    needed = _restricted(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sure", "text_a", "text_b")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text_a"):
-                (left, i), (right, j) = (shingles(*words(part.column(c)), rule.width) for c in ("text_a", "text_b"))
-                linked = []
-                for k in range(part.num_rows):
-                    x, y = left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(rule.linked(common, len(x), len(y)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(linked, pa.bool_())], names=["a", "b", "sure", "linked"])
+            if b > a:
+                linker.search(ids[a:b], bands[a])
+        a, b = zip(*linker.links) if linker.links else ([], [])
+        return pa.Table.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return both.mapInArrow(verify, "a long, b long, sure boolean, linked boolean")
+    return rows.groupBy("task").cogroup(needed.groupBy("text_task")).applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -219,14 +215,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     nodes = sets.join(classes.select(*same, F.col("node").alias("doc_id")), [*same, "doc_id"], "left_semi")
     sketches = nodes.select("doc_id", "n_shingles", F.explode("sketches").alias("s")).select("doc_id", "n_shingles", "s.band", "s.words")
     groups = checkpointed(_groups(sketches))
-    checked = checkpointed(_verified(_pairs(groups, sketches, rule), docs, rule))
-    links = checked.where("linked").select("a", "b")
-    # A link taken for granted that does not hold may have hidden others of its groups.
-    wrong = checked.where("sure and not linked").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if not wrong.isEmpty():
-        again = groups.join(groups.join(wrong, "doc_id", "left_semi").select("name", "members", "band").distinct(), ["name", "members", "band"], "left_semi")
-        links = links.unionByName(_verified(_pairs(again, sketches, rule, exhaustive=True), docs, rule).where("linked").select("a", "b"))
-    found = components(links)
+    found = components(_links(groups, docs, rule))
     placed = sets.select("doc_id", *same).join(classes, same, "left").join(found, "node", "left")
     return placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
 
