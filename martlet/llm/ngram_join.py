@@ -1,11 +1,12 @@
 """Exact Jaccard join of documents on word shingles, by parity sketches.
 
-Each shingle of a document toggles one bit of its sketch. Two sketches then
-differ in at most as many bits as the shingle sets have elements that are not
-common. Sizes fall into bands; for each band the threshold bounds that number
-by some d, and the sketch is cut into d + 1 parts, so that two linked documents
-agree in at least one whole part. Documents that agree in a part are compared
-by their sketches, and pairs that may be linked by their shingles.
+The hash of each shingle of a document is XORed into one part of its sketch. Two
+sketches then differ in at most as many parts as the shingle sets have elements
+that are not common. Sizes fall into bands; for each band the threshold bounds
+that number by some d, and the sketch has d + 1 parts, so that two linked
+documents agree in at least one. Documents that agree in a part are compared by
+the bits of a finer sketch, in which each shingle toggles one bit, and pairs that
+may be linked by their shingles.
 
 Documents with equal sets are one node from the start. Among the documents that
 agree in a part, those that links already join need no more comparisons, so a
@@ -43,7 +44,7 @@ class Similarity:
     @property
     def ratio(self) -> float:
         """Sizes of a band differ by less than this factor. Linked documents are in the same band or in neighbouring ones."""
-        return max(1.4, 100 / self.percent)
+        return max(1.2, 100 / self.percent)
 
     def most_apart(self, sizes: np.ndarray) -> np.ndarray:
         """Most elements that two linked sets with so many elements in sum can fail to share."""
@@ -64,12 +65,12 @@ class Similarity:
         return int(self.most_apart(np.array(2 * math.ceil(self.ratio ** (band + 1))))) + 1
 
 
-def sketch(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """``parts`` words of 64 bits, in which each of the sorted hashes toggles one bit."""
+def sketch(hashes: np.ndarray, parts: int, single_bits: bool = False) -> np.ndarray:
+    """``parts`` words of 64 bits: each of the sorted hashes toggles half of the bits of one word, or a single bit."""
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(part, prepend=-1))
     out = np.zeros(parts, np.uint64)
-    out[part[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first)
+    out[part[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)) if single_bits else mix(hashes), first)
     return out
 
 
@@ -111,10 +112,16 @@ def _part_keys(sketches: DataFrame) -> DataFrame:
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
-    """Documents that agree in a part: ``members``, ``name`` and ``band`` identify the group, ``leader`` is its smallest id. Equal groups of several parts come once."""
+    """Documents that agree in a part: ``members``, ``name`` and ``band`` identify the group. Equal groups of several parts come once.
+
+    ``leader`` is the smallest id in any group of any of its documents, so that
+    groups with common documents mostly have the same one.
+    """
     window = "over (partition by key)"
     shared = _part_keys(sketches).selectExpr("*", f"count(*) {window} as members", f"sum(xxhash64(doc_id) >> 20) {window} as name", f"min(doc_id) {window} as leader").where("members > 1")
-    return shared.selectExpr("members", "name", "int(key & 63) as band", "leader", "doc_id").distinct()
+    groups = shared.selectExpr("members", "name", "int(key & 63) as band", "leader", "doc_id").distinct()
+    nearest = groups.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by doc_id) as leader")
+    return nearest.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by name, members, band) as leader")
 
 
 def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -159,7 +166,7 @@ class Linker:
         if (self.joined[own] == self.joined[own[0]]).all():
             return
         parts = self.rule.parts(band)
-        values = np.stack([sketch(self.sets[i], parts) for i in own])
+        values = np.stack([sketch(self.sets[i], parts, single_bits=True) for i in own])
         for at, doc in enumerate(own.tolist()):
             rest = at + 1 + np.flatnonzero(self.joined[own[at + 1 :]] != self.joined[doc])
             if not len(rest):
