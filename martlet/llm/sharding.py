@@ -28,10 +28,18 @@ def place(weights: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each row of ``weights`` (one column for each dimension).
 
     The first dimension is the one that must come out even: a shard that has
-    got its part of it takes no more while others have not.
+    got its part of it takes no more while others have not. What is heavier
+    than such a part has a shard to itself, and the others share the rest.
     """
     total = weights.sum(0)
-    shares = weights / np.where(total > 0, total, 1) * n_shards
+    part = np.where(total > 0, total, 1) / n_shards
+    heavy, rest = np.sort(weights[:, 0])[::-1][: n_shards - 1], total[0]
+    for alone, weight in enumerate(heavy):
+        if weight <= rest / (n_shards - alone):
+            break
+        rest -= weight
+        part[0] = rest / (n_shards - alone - 1) or 1
+    shares = weights / part
     left = np.ones((n_shards, weights.shape[1]))
     shard = np.zeros(len(weights), np.int32)
     for i in np.lexsort((np.arange(len(weights)), -shares.max(1))):
