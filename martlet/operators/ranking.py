@@ -14,13 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.sources.store import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def add_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``."""
     spark = df.sparkSession
-    ordered = (
+    # Stored once: the borders of the ranges come from a sample, so a second evaluation could number the rows differently.
+    ordered = checkpointed(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())

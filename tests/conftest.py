@@ -24,6 +24,6 @@ def spark():
     session = builder.getOrCreate()
     # Tests set their own shared folder only when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martlet-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
