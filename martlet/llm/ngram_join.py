@@ -3,7 +3,7 @@
 The hash of each shingle of a document is XORed into one part of its sketch. Two
 sketches then differ in at most as many parts as the shingle sets have elements
 that are not common. Sizes fall into bands; for each band the threshold bounds
-that number by some d, and the sketch has d + 1 parts, so that two linked
+that number by some d, and the sketch has more than d parts, so that two linked
 documents agree in at least one. Documents that agree in a part are compared by
 the bits of a finer sketch, in which each shingle toggles one bit, and pairs that
 may be linked by their shingles.
@@ -61,8 +61,10 @@ class Similarity:
         own = self.band(n)
         return [own, own + 1] if self.band(100 * n // self.percent) > own else [own]
 
-    def parts(self, band: int) -> int:
-        return int(self.most_apart(np.array(2 * math.ceil(self.ratio ** (band + 1))))) + 1
+    def parts(self, band: int) -> tuple[int, int]:
+        """Parts of a sketch, and how many of them at least two linked sets have in common."""
+        most = int(self.most_apart(np.array(2 * math.ceil(self.ratio ** (band + 1)))))
+        return most + most // 16 + 1, most // 16 + 1
 
 
 def sketch(hashes: np.ndarray, parts: int, single_bits: bool = False) -> np.ndarray:
@@ -74,60 +76,71 @@ def sketch(hashes: np.ndarray, parts: int, single_bits: bool = False) -> np.ndar
     return out
 
 
-_SETS = "doc_id long, n_shingles long, first long, second long, sketches array<struct<band:int,words:binary>>"
-
-
-def shingle_sets(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: the size of its set, two hashes that name the set, and its sketches."""
-    kind = pa.schema([("doc_id", pa.int64()), *[(c, pa.int64()) for c in ("n_shingles", "first", "second")], ("sketches", pa.list_(pa.struct([("band", pa.int32()), ("words", pa.binary())])))])
+def shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Per row: ``doc_id``, the size of its set and two hashes that name the set."""
+    kind = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "first", "second")])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, bounds = shingles(*words(part.column("text")), rule.width)
-                sizes = np.diff(bounds)
                 sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64) for x in (hashes, mix(hashes))]
                 first, second = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
-                sketches = [[{"band": b, "words": sketch(hashes[a:z], rule.parts(b)).tobytes()} for b in rule.bands(z - a)] if z > a else [] for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second), pa.array(sketches, kind.field("sketches").type)], schema=kind)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(first), pa.array(second)], schema=kind)
+
+    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, n_shingles long, first long, second long")
+
 
-    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(build, _SETS)
+def part_keys(hashes: np.ndarray, rule: Similarity) -> np.ndarray:
+    """A key for each part of the sketches of a set. The last six bits of a key are its band.
+
+    Parts without a shingle get none if linked sets must agree in others too.
+    """
+    keys = []
+    for band in rule.bands(len(hashes)):
+        parts, common = rule.parts(band)
+        values = sketch(hashes, parts)
+        index = np.flatnonzero(values)
+        if parts - len(index) >= common:
+            index = np.arange(parts)
+        keys.append(mix(values[index] ^ mix(index.astype(np.uint64) + np.uint64(1))) & ~np.uint64(63) | np.uint64(band))
+    return np.concatenate(keys)
 
 
-def _part_keys(sketches: DataFrame) -> DataFrame:
-    """A key for each part of each sketch: ``key, doc_id``. The last six bits of a key are its band."""
+def _part_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``key, doc_id`` for each part of each document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                values = [np.frombuffer(w.as_buffer(), np.uint64) for w in part.column("words")]
-                sizes = [len(v) for v in values]
-                bands = np.repeat(part.column("band").to_numpy(), sizes)
-                index = np.concatenate([np.arange(n) for n in sizes]).astype(np.uint64)
-                keys = mix(np.concatenate(values) ^ mix(index + np.uint64(1))) & ~np.uint64(63) | bands.astype(np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(part.column("doc_id").to_numpy(), sizes))], names=["key", "doc_id"])
+            for part in slices(batch, "text"):
+                hashes, bounds = shingles(*words(part.column("text")), rule.width)
+                ids = part.column("doc_id").to_numpy()
+                found = [(i, part_keys(hashes[a:b], rule)) for i, a, b in zip(ids.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()) if b > a]
+                if found:
+                    keys = np.concatenate([k for _, k in found])
+                    owners = np.repeat([i for i, _ in found], [len(k) for _, k in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owners, pa.int64())], names=["key", "doc_id"])
 
-    return sketches.select("doc_id", "band", "words").mapInArrow(cut, "key long, doc_id long")
+    return docs.select("doc_id", "text").mapInArrow(cut, "key long, doc_id long")
 
 
-def _groups(sketches: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Documents that agree in a part: ``members``, ``name`` and ``band`` identify the group. Equal groups of several parts come once.
 
     ``leader`` is the smallest id in any group of any of its documents, so that
     groups with common documents mostly have the same one.
     """
     window = "over (partition by key)"
-    shared = _part_keys(sketches).selectExpr("*", f"count(*) {window} as members", f"sum(xxhash64(doc_id) >> 20) {window} as name", f"min(doc_id) {window} as leader").where("members > 1")
+    shared = _part_keys(docs, rule).selectExpr("*", f"count(*) {window} as members", f"sum(xxhash64(doc_id) >> 20) {window} as name", f"min(doc_id) {window} as leader").where("members > 1")
     groups = shared.selectExpr("members", "name", "int(key & 63) as band", "leader", "doc_id").distinct()
     nearest = groups.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by doc_id) as leader")
     return nearest.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by name, members, band) as leader")
 
 
-def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids``, without a shuffle of the others as long as the ids are few."""
-    ids = checkpointed(ids.distinct())
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+def _restricted(rows: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is in ``ids`` (or is not, for "left_anti"), without a shuffle of ``rows`` as long as the ids are few."""
+    ids = checkpointed(ids.select(F.col(ids.columns[0]).alias("_id_")).distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, F.col(f"`{key}`") == F.col("_id_"), how)
 
 
 class Linker:
@@ -165,7 +178,7 @@ class Linker:
         own = np.array([i for d in documents for i in self.rows[d]])
         if (self.joined[own] == self.joined[own[0]]).all():
             return
-        parts = self.rule.parts(band)
+        parts, _ = self.rule.parts(band)
         values = np.stack([sketch(self.sets[i], parts, single_bits=True) for i in own])
         for at, doc in enumerate(own.tolist()):
             rest = at + 1 + np.flatnonzero(self.joined[own[at + 1 :]] != self.joined[doc])
@@ -211,7 +224,8 @@ def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row, where the last is the smallest id that links lead to.
 
-    Rows with the same id count as one document with the links of all of them.
+    Ids name documents: of rows that repeat an id, those with other texts may
+    miss links.
     A text without words has an empty set and no links; a row without an id
     gets the component of its equals that have one, else null.
     """
@@ -219,9 +233,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     sets = checkpointed(shingle_sets(docs, rule))
     same = ["n_shingles", "first", "second"]
     classes = checkpointed(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")))
-    nodes = sets.join(classes.select(*same, F.col("node").alias("doc_id")), [*same, "doc_id"], "left_semi")
-    sketches = nodes.select("doc_id", "n_shingles", F.explode("sketches").alias("s")).select("doc_id", "n_shingles", "s.band", "s.words")
-    groups = checkpointed(_groups(sketches))
+    copies = sets.join(classes, same).where("doc_id != node").select("doc_id")
+    groups = checkpointed(_groups(_restricted(docs.where("doc_id is not null"), copies, "left_anti"), rule))
     found = components(_links(groups, docs, rule))
     placed = sets.select("doc_id", *same).join(classes, same, "left").join(found, "node", "left")
     return placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
@@ -232,5 +245,5 @@ def one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
 
     Rows that repeat an id stay or go together; rows without an id stay.
     """
-    gone = near_duplicates(docs, rule).where("doc_id != component_id").select(F.col("doc_id").alias("_gone_")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_"), "left_anti")
+    gone = near_duplicates(docs, rule).where("doc_id != component_id").select("doc_id")
+    return _restricted(docs, gone, "left_anti")
