@@ -30,6 +30,8 @@ from martlet.sources.store import checkpointed
 
 #: Sketches compared in one task at once; larger groups are dealt over tasks in pairs of blocks.
 BLOCK = 4096
+#: Rows of groups with the same leader that one task gets, give or take the size of a group.
+TASK_ROWS = 1 << 16
 #: So many ids take a few dozen MB in a broadcast. More of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -125,16 +127,21 @@ def _part_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Documents that agree in a part: ``members``, ``name`` and ``band`` identify the group. Equal groups of several parts come once.
+    """Documents that agree in a part, one row each: ``key`` names the group, ``members`` is its size. Equal groups of several parts come once.
 
     ``leader`` is the smallest id in any group of any of its documents, so that
-    groups with common documents mostly have the same one.
+    groups with common documents mostly have the same one. Groups are counted
+    and joined, never gathered, as one part may be common to a third of all
+    documents.
     """
-    window = "over (partition by key)"
-    shared = _part_keys(docs, rule).selectExpr("*", f"count(*) {window} as members", f"sum(xxhash64(doc_id) >> 20) {window} as name", f"min(doc_id) {window} as leader").where("members > 1")
-    groups = shared.selectExpr("members", "name", "int(key & 63) as band", "leader", "doc_id").distinct()
-    nearest = groups.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by doc_id) as leader")
-    return nearest.selectExpr("members", "name", "band", "doc_id", "min(leader) over (partition by name, members, band) as leader")
+    keys = _part_keys(docs, rule)
+    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = checkpointed(_restricted(keys, repeated, key="key"))
+    whole = shared.groupBy("key").agg(F.count("*").alias("members"), F.expr("sum(xxhash64(doc_id) >> 20)").alias("name"), F.min("doc_id").alias("leader"))
+    single = whole.groupBy("members", "name", F.expr("key & 63")).agg(F.min("key").alias("key"), F.min("leader").alias("leader"))
+    groups = shared.join(single.select("key", "members", "leader"), "key")
+    nearest = checkpointed(groups.withColumn("leader", F.expr("min(leader) over (partition by doc_id)")))
+    return nearest.drop("leader").join(nearest.groupBy("key").agg(F.min("leader").alias("leader")), "key")
 
 
 def _restricted(rows: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
@@ -158,6 +165,12 @@ class Linker:
         self.members = {i: [i] for i in range(len(ids))}
         self.apart: set[tuple[int, int]] = set()
         self.links: list[tuple[int, int]] = []
+        self.sketches: dict[tuple[int, int], np.ndarray] = {}
+
+    def _sketch(self, i: int, band: int) -> np.ndarray:
+        if (i, band) not in self.sketches:
+            self.sketches[i, band] = sketch(self.sets[i], self.rule.parts(band)[0], single_bits=True)
+        return self.sketches[i, band]
 
     def _linked(self, a: int, b: int) -> bool:
         pair = min(a, b), max(a, b)
@@ -175,11 +188,10 @@ class Linker:
 
     def search(self, documents: list[int], band: int) -> None:
         """Join all documents of a group that links join. Each is compared with those that are not joined to it yet."""
-        own = np.array([i for d in documents for i in self.rows[d]])
+        own = np.array([i for d in dict.fromkeys(documents) for i in self.rows[d]])
         if (self.joined[own] == self.joined[own[0]]).all():
             return
-        parts, _ = self.rule.parts(band)
-        values = np.stack([sketch(self.sets[i], parts, single_bits=True) for i in own])
+        values = np.stack([self._sketch(i, band) for i in own.tolist()])
         for at, doc in enumerate(own.tolist()):
             rest = at + 1 + np.flatnonzero(self.joined[own[at + 1 :]] != self.joined[doc])
             if not len(rest):
@@ -194,27 +206,30 @@ class Linker:
 def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Links ``a, b`` that join all documents of each group that any links join.
 
-    Groups with the same leader share a task, as they share most documents.
-    Groups over BLOCK are dealt out so that any two members meet in some task.
+    Groups with the same leader share a task, as they share most documents, or
+    several tasks if they have more than TASK_ROWS rows. Groups over BLOCK are
+    dealt out so that any two members meet in some task.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int"))
+    rows = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), "blocks").cast("int"))
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))
     rows = rows.withColumn("other", F.explode(other)).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    n_tasks = max(1, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
-    rows = rows.withColumn("task", F.pmod(F.xxhash64("leader", "low", "high"), F.lit(n_tasks))).select("task", "name", "members", "band", "low", "high", "doc_id")
+    led = groups.groupBy("leader").agg(F.ceil(F.count("*") / TASK_ROWS).alias("shares"))
+    n_tasks = max(4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups.count() // TASK_ROWS)
+    share = F.pmod(F.xxhash64("key"), "shares")
+    rows = rows.join(led, "leader").withColumn("task", F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))).select("task", "key", "low", "high", "doc_id")
     needed = _restricted(docs, groups.select("doc_id")).join(rows.select("task", "doc_id").distinct(), "doc_id").select(F.col("task").alias("text_task"), "doc_id", "text")
 
     def search(groups: pa.Table, texts: pa.Table) -> pa.Table:
         texts = texts.sort_by("doc_id")
         linker = Linker(texts.column("doc_id").to_pylist(), texts.column("text").combine_chunks(), rule)
-        names = ["name", "members", "band", "low", "high"]
+        names = ["key", "low", "high"]
         groups = groups.sort_by([(c, "ascending") for c in [*names, "doc_id"]])
-        keys, ids, bands = np.stack([groups.column(c).to_numpy() for c in names]), groups.column("doc_id").to_pylist(), groups.column("band").to_pylist()
+        keys, ids = np.stack([groups.column(c).to_numpy() for c in names]), groups.column("doc_id").to_pylist()
         cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(ids)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
-                linker.search(ids[a:b], bands[a])
+                linker.search(ids[a:b], int(keys[0, a]) & 63)
         a, b = zip(*linker.links) if linker.links else ([], [])
         return pa.Table.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
