@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.selection import restricted
 from martlet.llm.textarrays import hash_runs, letters, mix, runs, slices, text_bytes
 
 #: Items searched for in one pass over the documents.
@@ -211,5 +212,4 @@ def matches(docs: DataFrame, items: DataFrame, tolerance: float = 0.2, key: str
 
 def without_benchmark(docs: DataFrame, items: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """The rows of ``docs``, in full, in which no item occurs. Rows that share an id go together; those without one stay."""
-    found = matches(docs, items, tolerance).select(F.col("doc_id").alias("_found_")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found_"), "left_anti")
+    return restricted(docs, matches(docs, items, tolerance).select("doc_id"), "left_anti")

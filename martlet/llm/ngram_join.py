@@ -4,9 +4,10 @@ The hash of each shingle of a document is XORed into one part of its sketch. Two
 sketches then differ in at most as many parts as the shingle sets have elements
 that are not common. Sizes fall into bands; for each band the threshold bounds
 that number by some d, and the sketch has more than d parts, so that two linked
-documents agree in at least one. Documents that agree in a part are compared by
-the bits of a finer sketch, in which each shingle toggles one bit, and pairs that
-may be linked by their shingles.
+documents agree in some. A document that agrees with others in fewer parts than
+a link needs has none. Documents that agree in a part are compared by the bits
+of a finer sketch, in which each shingle toggles one bit, and pairs that may be
+linked by their shingles.
 
 Documents with equal sets are one node from the start. Among the documents that
 agree in a part, those that links already join need no more comparisons, so a
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.components import components
+from martlet.llm.selection import restricted, small_side
 from martlet.llm.textarrays import mix, shingles, slices, words
 from martlet.sources.store import checkpointed
 
@@ -32,8 +34,8 @@ from martlet.sources.store import checkpointed
 BLOCK = 4096
 #: Rows of groups with the same leader that one task gets, give or take the size of a group.
 TASK_ROWS = 1 << 16
-#: So many ids take a few dozen MB in a broadcast. More of them are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: The top bits of a key that the filter of repeated keys looks at. The filter takes 32 MB.
+FILTER_BITS = 28
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Similarity:
     def parts(self, band: int) -> tuple[int, int]:
         """Parts of a sketch, and how many of them at least two linked sets have in common."""
         most = int(self.most_apart(np.array(2 * math.ceil(self.ratio ** (band + 1)))))
-        return most + most // 16 + 1, most // 16 + 1
+        return most + most // 4 + 1, most // 4 + 1
 
 
 def sketch(hashes: np.ndarray, parts: int, single_bits: bool = False) -> np.ndarray:
@@ -93,37 +95,84 @@ def shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, n_shingles long, first long, second long")
 
 
-def part_keys(hashes: np.ndarray, rule: Similarity) -> np.ndarray:
-    """A key for each part of the sketches of a set. The last six bits of a key are its band.
+def part_keys(hashes: np.ndarray, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each part of the sketches of a set, and how many keys of its band the set shares with any set linked in that band.
 
-    Parts without a shingle get none if linked sets must agree in others too.
+    The last six bits of a key are its band. Parts without a shingle get no key
+    if linked sets must agree in others too.
     """
-    keys = []
+    keys, least = [], []
     for band in rule.bands(len(hashes)):
         parts, common = rule.parts(band)
         values = sketch(hashes, parts)
         index = np.flatnonzero(values)
-        if parts - len(index) >= common:
-            index = np.arange(parts)
-        keys.append(mix(values[index] ^ mix(index.astype(np.uint64) + np.uint64(1))) & ~np.uint64(63) | np.uint64(band))
-    return np.concatenate(keys)
-
+        needed = common - (parts - len(index))
+        if needed < 1:
+            index, needed = np.arange(parts), 1
+        place = mix(index.astype(np.uint64) + np.uint64(1 + (band << 32)))
+        keys.append(mix(values[index] ^ place) & ~np.uint64(63) | np.uint64(band))
+        least.append(np.full(len(index), needed, np.int32))
+    return np.concatenate(keys), np.concatenate(least)
+
+
+def _slices_with_keys(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, the ids of their documents and the numbers of keys that links need, for some texts at a time."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            hashes, bounds = shingles(*words(part.column("text")), rule.width)
+            ids = part.column("doc_id").to_numpy()
+            full = np.flatnonzero(np.diff(bounds))
+            if len(full):
+                keys, least = zip(*(part_keys(hashes[bounds[i] : bounds[i + 1]], rule) for i in full.tolist()))
+                yield np.concatenate(keys), np.repeat(ids[full], [len(k) for k in keys]), np.concatenate(least)
+
+
+def repeated_keys(docs: DataFrame, rule: Similarity) -> np.ndarray:
+    """A filter that every key found twice or more passes, and few others: one bit for each value of a key's first FILTER_BITS bits.
+
+    Tasks send four bytes a key, and a key that is frequent in some texts only
+    twice. With so many keys that most bits are set, the filter spares less but
+    loses nothing.
+    """
+    bits = min(16, max(10, math.ceil(math.log2(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))))
+    size = 1 << (FILTER_BITS - bits)
 
-def _part_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``key, doc_id`` for each part of each document."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _, _ in _slices_with_keys(batches, rule):
+            keys = np.sort(keys >> np.uint64(32 - bits))
+            third = np.zeros(len(keys), bool)
+            third[2:] = keys[2:] == keys[:-2]
+            keys = keys[~third]
+            share = (keys >> np.uint64(32)).astype(np.int32)
+            first = np.flatnonzero(np.diff(share, prepend=-1))
+            ends = [*first[1:].tolist(), len(keys)]
+            low = keys.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(share[first]), pa.array([low[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())], names=["share", "keys"])
+
+    def mark(share: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(share.column("keys").to_pylist()), np.uint32))
+        found = np.zeros(size, bool)
+        found[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - FILTER_BITS + bits)] = True
+        return pa.table({"share": share.column("share").slice(0, 1), "bits": pa.array([np.packbits(found).tobytes()], pa.binary())})
+
+    sent = docs.select("doc_id", "text").mapInArrow(cut, "share int, keys binary")
+    out = np.zeros((1 << bits, size // 8), np.uint8)
+    for row in sent.groupBy("share").applyInArrow(mark, "share int, bits binary").toArrow().to_pylist():
+        out[row["share"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``key, doc_id, least`` of each part of each document whose key the filter lets pass."""
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs, rule))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, bounds = shingles(*words(part.column("text")), rule.width)
-                ids = part.column("doc_id").to_numpy()
-                found = [(i, part_keys(hashes[a:b], rule)) for i, a, b in zip(ids.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()) if b > a]
-                if found:
-                    keys = np.concatenate([k for _, k in found])
-                    owners = np.repeat([i for i, _ in found], [len(k) for _, k in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owners, pa.int64())], names=["key", "doc_id"])
+        for keys, ids, least in _slices_with_keys(batches, rule):
+            at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            passed = np.flatnonzero(repeated.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[passed].view(np.int64)), pa.array(ids[passed], pa.int64()), pa.array(least[passed])], names=["key", "doc_id", "least"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "key long, doc_id long")
+    return docs.select("doc_id", "text").mapInArrow(cut, "key long, doc_id long, least int")
 
 
 def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -134,22 +183,17 @@ def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     and joined, never gathered, as one part may be common to a third of all
     documents.
     """
-    keys = _part_keys(docs, rule)
-    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = checkpointed(_restricted(keys, repeated, key="key"))
+    passed = checkpointed(_shared_keys(docs, rule))
+    repeated = passed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    agreed = passed.join(repeated.select("key"), "key").withColumn("agreed", F.expr("count(*) over (partition by doc_id, key & 63)"))
+    shared = checkpointed(agreed.where("agreed >= least").select("key", "doc_id"))
     whole = shared.groupBy("key").agg(F.count("*").alias("members"), F.expr("sum(xxhash64(doc_id) >> 20)").alias("name"), F.min("doc_id").alias("leader"))
-    single = whole.groupBy("members", "name", F.expr("key & 63")).agg(F.min("key").alias("key"), F.min("leader").alias("leader"))
+    single = whole.groupBy("members", "name", F.expr("key & 63")).agg(F.min("key").alias("key"), F.min("leader").alias("leader")).where("members > 1")
     groups = shared.join(single.select("key", "members", "leader"), "key")
     nearest = checkpointed(groups.withColumn("leader", F.expr("min(leader) over (partition by doc_id)")))
     return nearest.drop("leader").join(nearest.groupBy("key").agg(F.min("leader").alias("leader")), "key")
 
 
-def _restricted(rows: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
-    """The rows whose ``key`` is in ``ids`` (or is not, for "left_anti"), without a shuffle of ``rows`` as long as the ids are few."""
-    ids = checkpointed(ids.select(F.col(ids.columns[0]).alias("_id_")).distinct())
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, F.col(f"`{key}`") == F.col("_id_"), how)
-
-
 class Linker:
     """Finds the links among some documents group by group, and remembers what they join."""
 
@@ -218,7 +262,8 @@ def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     n_tasks = max(4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups.count() // TASK_ROWS)
     share = F.pmod(F.xxhash64("key"), "shares")
     rows = rows.join(led, "leader").withColumn("task", F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))).select("task", "key", "low", "high", "doc_id")
-    needed = _restricted(docs, groups.select("doc_id")).join(rows.select("task", "doc_id").distinct(), "doc_id").select(F.col("task").alias("text_task"), "doc_id", "text")
+    wanted = small_side(rows.select(F.col("task").alias("text_task"), "doc_id").distinct())
+    needed = docs.join(wanted, "doc_id").select("text_task", "doc_id", "text")
 
     def search(groups: pa.Table, texts: pa.Table) -> pa.Table:
         texts = texts.sort_by("doc_id")
@@ -249,7 +294,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     same = ["n_shingles", "first", "second"]
     classes = checkpointed(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")))
     copies = sets.join(classes, same).where("doc_id != node").select("doc_id")
-    groups = checkpointed(_groups(_restricted(docs.where("doc_id is not null"), copies, "left_anti"), rule))
+    groups = checkpointed(_groups(restricted(docs.where("doc_id is not null"), copies, "left_anti"), rule))
     found = components(_links(groups, docs, rule))
     placed = sets.select("doc_id", *same).join(classes, same, "left").join(found, "node", "left")
     return placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
@@ -261,4 +306,4 @@ def one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     Rows that repeat an id stay or go together; rows without an id stay.
     """
     gone = near_duplicates(docs, rule).where("doc_id != component_id").select("doc_id")
-    return _restricted(docs, gone, "left_anti")
+    return restricted(docs, gone, "left_anti")

@@ -207,9 +207,12 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the same rows and columns, its texts masked."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = find(docs.select(row, F.col(text).alias("_text_")), ["row"], "_text_")
-    return found.select(*[masked(F.col(f"row.`{c}`"), F.col("spans")).alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    # Candidates are searched for twice, as a stored copy of all texts would take as much disk as the input.
+    found = candidates(F.col(text))
+    weights = fit(docs.select(found.alias("candidates")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), found.alias("found"))
+    rows = rows.select("row", accepted(F.col("found"), weights).alias("spans"))
+    return rows.select(*[masked(F.col(f"row.`{c}`"), F.col("spans")).alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def without_overlaps(spans: Column) -> Column:
