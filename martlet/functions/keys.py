@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def timestamp_text(c: str | Column, fmt: str = KEY_TIMESTAMP_FORMAT) -> Column:
 def signed_amount(sale: str | Column, refund: str | Column) -> Column:
     """The sale amount, else the refund negated; keeps the decimal type of the inputs."""
     return F.coalesce(as_column(sale), -as_column(refund))
+
+
+def instant(at: dt.datetime) -> Column:
+    """``at`` as a timestamp. Without a zone it is read as UTC, wherever the driver runs."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from martlet.plans import builds, history, inventory, marts, quality
 from martlet.plans.staging import stage
-from martlet.sources.store import VersionedTable, new_location, try_read
+from martlet.sources.store import VersionedTable, new_location, stored, try_read
 from martlet.sources.tables import Sources, publish_view
 from martlet.streaming import feeds
 
@@ -72,17 +72,23 @@ def run_stamp(spark: SparkSession, base: str, run_at: dt.datetime | None = None,
 
 def run_stamp_snapshot(spark: SparkSession, base: str, run_times=RUN_STAMP_TIMES, run_id: int = -1,
                        location: str | None = None) -> DataFrame:
-    """Type-2 history of the run-stamp table over successive builds, keyed and checked on its hashed key."""
+    """Type-2 history of the run-stamp table over successive builds, keyed and checked on its hashed key.
+
+    Started again at the same location, it goes on after the last committed run.
+    """
     root = location or new_location(spark, "run_stamp_history")
     stamps = VersionedTable(spark, f"{root}/run_stamp")
     snaps = VersionedTable(spark, f"{root}/snapshot")
     stores = Sources(spark, base)["stores"]
-    out = None
-    for at in run_times:
+    head = snaps.latest()
+    done = dt.datetime.fromisoformat(head[2]) if head else None
+    for at in sorted(run_times):
+        if done is not None and at <= done:
+            continue
         stamped = history.stamp_run(stores, ["store_sk"], at, run_id)
         stamps.commit(stamped, mark=at.isoformat())
-        out = history.snapshot_into(snaps, stamps.read(stamped.schema), ["unique_key"], ["unique_key"], at)
-    return out
+        history.snapshot_into(snaps, stamps.read(stamped.schema), ["unique_key"], ["unique_key"], at)
+    return snaps.read()
 
 
 def inventory_level_history(spark: SparkSession, base: str, location: str | None = None,
@@ -177,7 +183,7 @@ def nightly_build(spark: SparkSession, base: str, run_at: dt.datetime | None = N
         ("sales_unioned", "sale_id", sales), ("returns_unioned", "return_id", returns),
         ("transactions", "transaction_id", tx),
     ])
-    publish_view(audit, "nightly_key_audit")
+    publish_view(stored(audit, "nightly_key_audit"), "nightly_key_audit")
     rows = [(m, c) for m, (c, _) in logged().items()]
     return spark.createDataFrame(rows, "model string, row_count bigint")
 

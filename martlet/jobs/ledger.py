@@ -14,7 +14,7 @@ from martlet.plans import marts
 from martlet.plans.marts import by_date
 from martlet.plans.quality import key_audit_of
 from martlet.plans.staging import stage
-from martlet.sources.store import new_location
+from martlet.sources.store import new_location, stored
 from martlet.sources.tables import Sources, publish_view, read_source
 from martlet.sources.schemas import declared_schema
 
@@ -128,11 +128,12 @@ def ledger_unenriched(spark: SparkSession, base: str) -> DataFrame:
 def transactions(spark: SparkSession, base: str) -> DataFrame:
     """The ledger as the warehouse build makes it: capped facts, warehouse rules.
 
-    Also runs the key checks on ``transaction_id`` and publishes them as the
-    view ``transactions_key_checks``.
+    Also runs the key checks on ``transaction_id``, stores their results and
+    publishes them as the view ``transactions_key_checks``.
     """
     ledger = publish_view(marts.transactions(Sources(spark, base), capped=True), "transactions")
-    publish_view(key_audit_of([("transactions", "transaction_id", ledger)]), "transactions_key_checks")
+    checks = key_audit_of([("transactions", "transaction_id", ledger)])
+    publish_view(stored(checks, "transactions_key_checks"), "transactions_key_checks")
     return ledger
 
 

@@ -3,7 +3,8 @@
 A plain ``LIMIT n`` in the middle of a plan lets every input partition send up
 to ``n`` rows into a single task, so the cost grows with the partition count,
 and which rows survive may change from one action to the next. ``cap_rows``
-instead ranks rows by a hash of their content and keeps the ``n`` lowest:
+instead takes the first files that hold ``n`` rows, ranks their rows by a hash of
+their content and keeps the ``n`` lowest:
 
 1. one aggregation pass counts rows per bit length of their hash bucket (at
    most 40 groups, partially aggregated, so at most 40 small rows reach the
@@ -30,12 +31,29 @@ def _bucket(df: DataFrame, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(_BUCKETS))
 
 
+def _first_files(df: DataFrame, n: int) -> DataFrame:
+    """The rows of the first files, by name, that hold ``n`` rows. Rows are counted per file without reading a column."""
+    if len(df.inputFiles()) < 2:
+        return df
+    path = F.col("_metadata.file_path")
+    # Every file listed has a row, so n of them are enough.
+    files = df.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("rows")).orderBy("path").limit(n).collect()
+    taken, rows = [], 0
+    for file in files:
+        if rows >= n:
+            break
+        taken.append(file["path"])
+        rows += file["rows"]
+    return df.where(path.isin(taken))
+
+
 def cap_rows(df: DataFrame, n: int | None, seed: int = 42) -> DataFrame:
     """Return ``min(n, count)`` rows of ``df``; all of ``df`` when ``n`` is None."""
     if n is None:
         return df
     if n < 0:
         raise ValueError("cap must be non-negative")
+    df = _first_files(df, n)
     bucket = _bucket(df, seed)
     # Rows per bit length of their bucket: a bucket below 2**L has at most L bits.
     histogram = {

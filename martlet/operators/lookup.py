@@ -8,18 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
     fact_key: str | Column,
     dim_key: str,
     columns: Sequence[str] | dict[str, str],
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``fact`` where ``fact_key = dim_key``.
 
@@ -28,15 +22,11 @@ def lookup(
     match (dimensions are not deduplicated). ``columns`` may map dimension
     column names to output names.
 
-    Strategy: with ``broadcast_max_rows`` set, the dimension is broadcast only
-    after it is shown to have at most that many rows; otherwise the planner
-    decides from its size estimate and adaptive execution revises the choice at
-    runtime from measured sizes (and splits skewed keys of a shuffled join).
+    The planner chooses the join from its size estimate, and adaptive execution
+    revises the choice from measured sizes (and splits skewed keys).
     """
     mapping = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
     key_alias = "__lookup_key"
     side = dim.select(F.col(dim_key).alias(key_alias), *[F.col(src).alias(dst) for src, dst in mapping.items()])
-    if broadcast_max_rows is not None and fits_broadcast(side, broadcast_max_rows):
-        side = F.broadcast(side)
     key_col = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.join(side, key_col == side[key_alias], "left").drop(key_alias)

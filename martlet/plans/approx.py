@@ -35,5 +35,10 @@ def approx_amount_quantiles(src: Sources, accuracy: int = 10_000) -> DataFrame:
 
 def stratified_sample(ledger: DataFrame, fraction: float = 0.01, seed: int = 7,
                       strata: tuple[str, ...] = TRANSACTION_TYPES) -> DataFrame:
-    """About ``fraction`` of each transaction type's rows (Bernoulli per row, seeded)."""
-    return ledger.sampleBy("transaction_type", {t: fraction for t in strata}, seed)
+    """About ``fraction`` of each transaction type's rows.
+
+    A hash of the seed and the whole row decides, so that the same rows give the
+    same sample however they are partitioned. Equal rows stay or go together.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *ledger.columns), F.lit(1 << 30)) < int(fraction * (1 << 30))
+    return ledger.where(F.col("transaction_type").isin(*strata) & drawn)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martlet.plans import marts
 from martlet.plans.quality import label_store_sales
-from martlet.sources.store import VersionedTable, overwrite_partitions, try_read
+from martlet.sources.store import VersionedTable, overwrite_partitions
 from martlet.sources.tables import Sources
 
 LINE_KEY = ("transaction_type", "transaction_id")
@@ -154,12 +154,13 @@ def split_store_sales(spark: SparkSession, src: Sources, path: str) -> DataFrame
     """
     labelled = label_store_sales(src["store_sales"], src["date_dim"])
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    labelled.withColumn("quality", status).write.mode("overwrite").partitionBy("quality").parquet(path)
-    stored = try_read(spark, path)
+    split = labelled.withColumn("quality", status)
+    split.write.partitionBy("quality").parquet(path)
+    stored = spark.read.schema(split.schema).parquet(path)
     quarantined = stored.where(F.col("quality") == "quarantined").drop("quality")
     return quarantined.select(*labelled.columns)
 
 
 def quarantine_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per quarantine reason (clean rows under a null reason)."""
-    return spark.read.parquet(path).groupBy("quality", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return spark.read.schema("reason string, quality string").parquet(path).groupBy("quality", "reason").agg(F.count(F.lit(1)).alias("rows"))

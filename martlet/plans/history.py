@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.keys import surrogate_key, timestamp_text
+from martlet.functions.keys import instant, surrogate_key, timestamp_text
 from martlet.operators.scd import SnapshotError, empty_history, snapshot
 from martlet.sources.store import VersionedTable
 
-RUN_STAMP_COLUMNS = ("model_built_at", "run_id", "unique_key")
-
 
 def stamp_run(df: DataFrame, key_cols: Sequence[str], run_at: dt.datetime, run_id: int = -1) -> DataFrame:
     """Add the build time, the run id and a hashed key of (key columns, build time, run id).
@@ -24,7 +22,7 @@ def stamp_run(df: DataFrame, key_cols: Sequence[str], run_at: dt.datetime, run_i
     times never share a key.
     """
     built = df.withColumns({
-        "model_built_at": F.lit(run_at).cast("timestamp"),
+        "model_built_at": instant(run_at),
         "run_id": F.lit(run_id).cast("long"),
     })
     return built.withColumn(
@@ -73,6 +71,3 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
         .csv(path)
     )
 
-
-# The project's own seed file, as declared: header 'id,word' and three rows.
-PROJECT_SEED_SCHEMA = "id int, word string"

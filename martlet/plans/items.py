@@ -2,8 +2,8 @@
 
 Basket mining uses Spark's parallel FP-growth: each ticket becomes the set of
 its distinct items (bounded by the item dimension, which does not grow with
-sales), and the miner partitions the work by item, so no job ever lists every
-pair of items on a ticket.
+sales), and the miner partitions the work by item. Pairs alone come from a join
+of the frequent items of each ticket, without any larger set.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
 
 
@@ -74,13 +75,12 @@ def frequent_itemsets(src: Sources, min_support: float = 0.001) -> DataFrame:
 
 def item_pair_affinity(src: Sources, min_tickets: int = 5) -> DataFrame:
     """Item pairs on at least ``min_tickets`` tickets with support and both confidences."""
-    baskets = store_baskets(src).cache()
-    n = baskets.count()
-    sets = _frequent(baskets, min_tickets).cache()
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("tickets").alias("t1"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "tickets"
-    )
+    lines = checkpointed(src["store_sales"].selectExpr("ss_ticket_number as ticket", "ss_item_sk as item").where("item is not null").distinct())
+    n = lines.select("ticket").distinct().count()
+    singles = lines.groupBy("item").agg(F.count(F.lit(1)).alias("t1")).where(F.col("t1") >= min_tickets)
+    often = lines.join(singles.select("item"), "item")
+    both = often.select("ticket", F.col("item").alias("item_a")).join(often.select("ticket", F.col("item").alias("item_b")), "ticket")
+    pairs = both.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("tickets")).where(F.col("tickets") >= min_tickets)
     a = singles.select(F.col("item").alias("item_a"), F.col("t1").alias("ta"))
     b = singles.select(F.col("item").alias("item_b"), F.col("t1").alias("tb"))
     out = pairs.join(a, "item_a").join(b, "item_b")

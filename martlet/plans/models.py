@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -54,7 +55,7 @@ def _nearest(centres) -> F.Column:
     return best
 
 
-def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11, max_rounds: int = 200) -> DataFrame:
+def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11) -> DataFrame:
     """Five behaviour segments from Lloyd iterations run to a fixed point.
 
     Spark ML's k-means|| picks the starting centres; the rounds then assign
@@ -68,10 +69,13 @@ def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11, max_round
     if n == 0:
         return feats.sparkSession.createDataFrame([], "customer_sk bigint, segment int, distance double")
     k = min(k, n)
+    kinds = feats.groupBy(*SEGMENT_FEATURES).agg(F.count(F.lit(1)).alias("n")).limit(k).collect()
+    if len(kinds) < k:
+        return _segments_of_equals(feats, kinds, k)
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=20).fit(vec)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = feats.withColumn("segment", _nearest(centres))
         rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
         means = {r["segment"]: tuple(r[c] for c in SEGMENT_FEATURES) for r in rows}
@@ -94,6 +98,25 @@ def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11, max_round
     )
 
 
+def _segments_of_equals(feats: DataFrame, kinds: list, k: int) -> DataFrame:
+    """``k`` segments of customers that have fewer than ``k`` different feature rows.
+
+    Each row of ``kinds`` is one segment. The first customers of the largest
+    ones take the segments that are left, one each, so that none is empty.
+    """
+    segment = F.lit(0)
+    for i, kind in enumerate(kinds):
+        segment = F.when(reduce(lambda x, y: x & y, [F.col(c) == F.lit(kind[c]) for c in SEGMENT_FEATURES]), i).otherwise(segment)
+    placed = feats.select("customer_sk", segment.alias("segment"))
+    spare, left = k - len(kinds), []
+    for i in sorted(range(len(kinds)), key=lambda i: -kinds[i]["n"]):
+        take = min(spare - len(left), kinds[i]["n"] - 1)
+        left += [r[0] for r in placed.where(F.col("segment") == i).orderBy("customer_sk").limit(take).collect()] if take else []
+    for i, customer in enumerate(left):
+        placed = placed.withColumn("segment", F.when(F.col("customer_sk") == customer, len(kinds) + i).otherwise(F.col("segment")))
+    return placed.select("customer_sk", F.col("segment").cast("int").alias("segment"), F.lit(0.0).alias("distance"))
+
+
 def _distance_to_assigned(centres) -> F.Column:
     expr = None
     for i, c in enumerate(centres):
@@ -126,15 +149,22 @@ def _activity_features(activity: DataFrame, as_of: dt.date) -> DataFrame:
 CHURN_INPUTS = ("recency_days", "tenure_days", "orders", "spend", "channels")
 
 
-def customer_churn_score(src: Sources, train_as_of: dt.date = dt.date(2023, 1, 1),
-                         score_as_of: dt.date = RFM_AS_OF, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+def customer_churn_score(src: Sources, train_as_of: dt.date | None = None,
+                         score_as_of: dt.date | None = None, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """Chance that a customer buys nothing in the next ``window_days``, learned from history.
 
     Training: features from activity before ``train_as_of``; label 1 when the
     customer made no purchase in the following window. Scoring: the same
     features as of ``score_as_of`` for every customer who has bought before it.
+    By default that is the day after the newest sale, and training ends one
+    window earlier. Without sales before that, there is nothing to learn from
+    and scores are null.
     """
     activity = _activity(src)
+    if score_as_of is None:
+        newest = activity.agg(F.max("date")).first()[0]
+        score_as_of = newest + dt.timedelta(days=1) if newest else RFM_AS_OF
+    train_as_of = train_as_of or score_as_of - dt.timedelta(days=window_days)
     train_x = _activity_features(activity, train_as_of)
     later = activity.where(
         (F.col("date") >= F.lit(train_as_of)) & (F.col("date") < F.date_add(F.lit(train_as_of), window_days))
@@ -143,8 +173,11 @@ def customer_churn_score(src: Sources, train_as_of: dt.date = dt.date(2023, 1, 1
         "label", F.when(F.col("bought").isNull(), 1.0).otherwise(0.0)
     )
     assembler = VectorAssembler(inputCols=[*CHURN_INPUTS], outputCol="features")
+    features = _activity_features(activity, score_as_of)
+    if train.isEmpty():
+        return features.select("customer_sk", F.col("recency_days").cast("int").alias("recency_days"), F.col("orders").cast("long").alias("orders"), "spend", F.lit(None).cast("double").alias("churn_score"))
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(_activity_features(activity, score_as_of))
+    scored = model.transform(features)
     return scored.select(
         "customer_sk", F.col("recency_days").cast("int").alias("recency_days"),
         F.col("orders").cast("long").alias("orders"), F.col("spend").alias("spend"),
@@ -177,6 +210,7 @@ def return_propensity_model(src: Sources, train_before_sk: int | None = None) ->
     Trained on sale lines sold before ``train_before_sk`` (default: the
     earliest two thirds of the sold-date range), labelled by whether a return
     of the same channel, item and number exists; every sale line is scored.
+    Without earlier lines there is nothing to learn from and chances are null.
     """
     lines = checkpointed(_sale_lines_labelled(src))
     if train_before_sk is None:
@@ -184,8 +218,8 @@ def return_propensity_model(src: Sources, train_before_sk: int | None = None) ->
                            F.max("sold_date_sk")).first()
         train_before_sk = (lo + (hi - lo) * 2 // 3) if lo is not None and hi is not None else 0
     train = lines.where(F.col("sold_date_sk") < F.lit(train_before_sk))
-    if train.limit(1).count() == 0:
-        train = lines
+    if train.isEmpty():
+        return lines.select("channel", "item_sk", "number", "sold_date_sk", F.col("label").cast("int").alias("returned"), F.lit(None).cast("double").alias("return_probability"))
     stages = [
         StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep"),
         StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
@@ -204,12 +238,11 @@ def return_propensity_model(src: Sources, train_before_sk: int | None = None) ->
 
 # --- weekly demand ------------------------------------------------------------------------
 
-def weekly_demand_forecast(src: Sources, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
+def weekly_demand_forecast(src: Sources, horizon: int = 4) -> DataFrame:
     """Units per item for each of the next ``horizon`` weeks from a least-squares trend.
 
     Weekly units over all channels (weeks without sales count as zero) are fit
-    per item with ``units = a + b * week`` over the last ``history_weeks``
-    weeks; the closed-form fit needs only per-item sums, so it is one
+    per item with ``units = a + b * week`` over all weeks since the first sale; the closed-form fit needs only per-item sums, so it is one
     aggregation. Forecasts are clipped at zero.
     """
     lines = sales_lines(src, ["item_sk", "quantity", "sold_date_sk"])
@@ -218,16 +251,16 @@ def weekly_demand_forecast(src: Sources, history_weeks: int = 52, horizon: int =
     weekly = lines.join(F.broadcast(dd), lines["sold_date_sk"] == dd["__sk"], "inner").groupBy("item_sk", "week").agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("double").alias("units")
     )
-    last_week = weekly.agg(F.max("week")).first()[0]
+    first_week, last_week = weekly.agg(F.min("week"), F.max("week")).first()
     if last_week is None:
         return src.spark.createDataFrame([], "item_sk bigint, week_start date, horizon int, forecast_units double")
-    first_week = last_week - history_weeks + 1
-    recent = weekly.where(F.col("week") >= first_week).withColumn("x", (F.col("week") - first_week).cast("double"))
-    m = float(history_weeks)
-    sx = sum(range(history_weeks))
-    sxx = sum(i * i for i in range(history_weeks))
+    recent = weekly.withColumn("x", (F.col("week") - first_week).cast("double"))
+    weeks = last_week - first_week + 1
+    m = float(weeks)
+    sx = sum(range(weeks))
+    sxx = sum(i * i for i in range(weeks))
     fit = recent.groupBy("item_sk").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
-    denom = m * sxx - sx * sx
+    denom = max(m * sxx - sx * sx, 1.0)  # a single week has no trend
     slope = (F.lit(m) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(float(denom))
     intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(m)
     fit = fit.select("item_sk", intercept.alias("a"), slope.alias("b"))

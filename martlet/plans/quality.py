@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions.keys import instant
 from martlet.sources.schemas import LOADED_AT, declared_schema
 
 # --- key tests -----------------------------------------------------------------
@@ -102,7 +103,7 @@ def source_freshness(
         stacked = part if stacked is None else stacked.unionAll(part)
     newest = stacked.groupBy("source").agg(F.max("loaded_at").alias("max_loaded_at"))
     names = spark.createDataFrame([(n,) for n, _ in tables], "source string")
-    at = F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     age_us = F.unix_micros(at) - F.unix_micros(F.col("max_loaded_at"))
     warn_us = int(warn_after.total_seconds() * 1_000_000)
     error_us = int(error_after.total_seconds() * 1_000_000)
@@ -149,11 +150,13 @@ def orphan_keys(
     known = dim_keys.withColumn("known", F.lit(True))
     flagged = per_key.join(known, ["dim", "key"], "left")
     orphan = F.col("key").isNotNull() & F.col("known").isNull()
-    return flagged.groupBy("table_name", "column_name").agg(
+    found = flagged.groupBy("table_name", "column_name").agg(
         F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.when(orphan, 1)).alias("orphan_keys"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_rows"),
     )
+    checked = known.sparkSession.createDataFrame([(t, c) for t, _, checks in facts for c, _ in checks], "table_name string, column_name string")
+    return checked.join(found, ["table_name", "column_name"], "left").fillna(0)
 
 
 # --- schema conformance -----------------------------------------------------------
@@ -187,7 +190,7 @@ class ConformanceError(ValueError):
 def require_conformance(report_rows: Sequence) -> None:
     bad = [r for r in report_rows if r["status"] in ("missing", "type_mismatch")]
     if bad:
-        details = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['status']})" for r in bad[:20])
+        details = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['status']})" for r in bad)
         raise ConformanceError(f"{len(bad)} columns do not conform: {details}")
 
 

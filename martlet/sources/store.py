@@ -53,6 +53,13 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed now, written to a new folder under the storage root and read back."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Rebuild the table at ``path`` in full."""
     writer = df.write.mode("overwrite")
@@ -72,10 +79,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing at all; a table that cannot be read is an error."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
