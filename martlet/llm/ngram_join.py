@@ -261,7 +261,7 @@ def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     led = groups.groupBy("leader").agg(F.ceil(F.count("*") / TASK_ROWS).alias("shares"))
     n_tasks = max(4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups.count() // TASK_ROWS)
     share = F.pmod(F.xxhash64("key"), "shares")
-    rows = rows.join(led, "leader").withColumn("task", F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))).select("task", "key", "low", "high", "doc_id")
+    rows = rows.join(small_side(led), "leader").withColumn("task", F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))).select("task", "key", "low", "high", "doc_id")
     wanted = small_side(rows.select(F.col("task").alias("text_task"), "doc_id").distinct())
     needed = docs.join(wanted, "doc_id").select("text_task", "doc_id", "text")
 
