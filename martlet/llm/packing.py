@@ -1,8 +1,9 @@
 """Packing of token sequences with lexically related neighbours.
 
-Documents are encoded once and dealt to shards of bounded size. Each shard has
-a BM25 inverted index of its documents, whose term weights come from the
-document frequencies of the whole corpus. A document opens a window; the
+Documents are encoded once and dealt to shards of bounded size by what they are
+about (``martlet.llm.topics``), so that related ones mostly share a shard however
+many there are; some that lie near a border are parted. Each shard has a BM25 inverted index of its documents, whose term
+weights come from the document frequencies of the whole corpus. A document opens a window; the
 unused neighbours that the index returns for it fill the rest. The one that
 reaches the end of the window is cut there and opens the next, so that only
 the last window of a shard has room left.
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm import topics
 from martlet.llm.bpe import encoder
 from martlet.sources.store import checkpointed
 
@@ -24,6 +26,8 @@ VOCABULARY = 1 << 16
 #: The id behind every document.
 END = 0
 SHARD_TOKENS = 4_000_000
+#: Documents for each shard, about, that are read to learn where one shard ends and the next begins.
+SAMPLED_PER_SHARD = 50
 #: Of a seed document, so many terms with the highest weights are looked up.
 QUERY_TERMS = 12
 NEIGHBOURS = 24
@@ -69,6 +73,35 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return out
 
 
+def _dealt(tokens: DataFrame, rarity: np.ndarray, total: int, rows: int) -> DataFrame:
+    """``tokens`` with ``shard``: related documents have the same one, and each has about SHARD_TOKENS tokens."""
+    if total <= SHARD_TOKENS:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    spark = tokens.sparkSession
+    directions = spark.sparkContext.broadcast(topics.directions(rarity))
+    salt = F.xxhash64("doc_id", F.crc32("ids"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = topics.places([_unpack(x, n) for x, n in zip(batch.column("ids"), batch.column("n").to_pylist())], directions.value)
+            yield pa.RecordBatch.from_arrays([batch.column("n"), pa.array([x.tobytes() for x in places], pa.binary())], names=["n", "place"])
+
+    share = min(1.0, SAMPLED_PER_SHARD * total / SHARD_TOKENS / rows)
+    chosen = tokens.where(F.pmod(F.xxhash64(salt, F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
+    sample = chosen.mapInArrow(place, "n long, place binary").orderBy("place", "n").toArrow()
+    sizes = sample.column("n").to_numpy()
+    points = np.frombuffer(b"".join(sample.column("place").to_pylist()), np.float32).reshape(len(sizes), -1)
+    tree = spark.sparkContext.broadcast(topics.split(points, sizes, total / SHARD_TOKENS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = topics.places([_unpack(x, n) for x, n in zip(batch.column("ids"), batch.column("n").to_pylist())], directions.value)
+            shard = tree.value.shards(places, batch.column("salt").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shard, pa.int64())], names=["doc_id", "n", "ids", "shard"])
+
+    return tokens.withColumn("salt", salt).mapInArrow(deal, "doc_id long, n long, ids binary, shard long")
+
+
 class Index:
     """BM25 over the documents of one shard. It returns the best unused neighbours of one of them."""
 
@@ -135,7 +168,6 @@ def pack(docs: DataFrame, window: int = 1024, key: str = "doc_id", text: str = "
     """
     tokens = checkpointed(encoded(docs, key, text, tokenizer_dir))
     total = tokens.agg(F.sum("n").alias("n"), F.count("*").alias("rows")).first()
-    n_shards = max(1, -(-(total["n"] or 0) // SHARD_TOKENS))
     found = document_frequencies(tokens)
     rarity = np.log(1 + (total["rows"] - found + 0.5) / (found + 0.5)).astype(np.float32)
     broadcast = docs.sparkSession.sparkContext.broadcast(rarity)
@@ -149,5 +181,4 @@ def pack(docs: DataFrame, window: int = 1024, key: str = "doc_id", text: str = "
         rows = [(keys[d], start, length, lengths[d], base + sequence, offset, ids[d][start : start + length].astype("<u4").tobytes()) for d, start, length, sequence, offset in fill(lengths, Index(ids, broadcast.value), window)]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
 
-    dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(n_shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return _dealt(tokens, rarity, total["n"] or 0, total["rows"]).groupBy("shard").applyInArrow(pack_shard, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
