@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.llm import decontamination, language, ngram_join, packing, personal_data
 from martlet.sources.store import new_location
 
-#: A document whose best language explains less than this is no prose in any language known here.
+#: A document whose main language has a smaller share than this of its letters and certainty is too mixed to have one.
 LEAST_LANGUAGE_SCORE = 0.2
 
 

@@ -3,7 +3,9 @@
 Every word gets a score for each language from counts of its letter trigrams.
 The script of a word narrows its candidate languages. A Viterbi search over the
 scores of a text, with a penalty for each switch, labels spans; the language
-with most letters in its spans is that of the text.
+with most letters in its spans is that of the text. Whether a text is in a known
+language at all is told by how likely its trigrams are in the languages of its
+spans, compared with labelled texts.
 
 The counts are learnt from a bounded sample of labelled texts
 (``sample_rows``); every text is labelled whole.
@@ -43,10 +45,11 @@ _APART = 1e8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores by trigram and language, and the languages that use a script."""
+    """By trigram and language: scores, and how much likelier than the least that a text in the language needs. The languages that use a script."""
 
     languages: tuple[str, ...]
     scores: np.ndarray
+    familiar: np.ndarray
     allowed: np.ndarray
     switch_penalty: float = 12.0
 
@@ -108,9 +111,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows
     chance = (trigrams + 0.1) / (trigrams + 0.1).sum(1, keepdims=True)
     score = np.log(chance / chance.mean(0)).T.clip(-6, 6)
     score[trigrams.sum(0) == 0] = 0
+    # The bound lies half way from the mean of the labelled texts to a text of trigrams that none of them has.
+    likely = np.log(chance)
+    usual = (likely * trigrams).sum(1) / np.maximum(1, trigrams.sum(1))
+    familiar = (likely - (usual + likely.min(1))[:, None] / 2).T
     allowed = scripts.T >= np.maximum(1, 0.01 * scripts.sum(1))
     allowed[~allowed.any(1)] = True
-    return LanguageModel(tuple(languages), np.ascontiguousarray(score, np.float32), allowed)
+    return LanguageModel(tuple(languages), np.ascontiguousarray(score, np.float32), np.ascontiguousarray(familiar, np.float32), allowed)
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -161,14 +168,14 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
     return labels
 
 
-def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, list[list[dict]]]:
-    """Language, score and spans (start and end in code points, language) of each text."""
+def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, list[list[dict]], np.ndarray]:
+    """Language, score, spans (start and end in code points, language) and whether the languages of its spans explain it, for each text."""
     data, offsets, trigram = _letters(texts)
     starts, ends = runs(data != 32, offsets)
     bounds = np.searchsorted(starts, offsets)
     n, width = len(texts), len(model.languages)
     if not len(starts):
-        return [UNDETERMINED] * n, np.zeros(n), [[] for _ in range(n)]
+        return [UNDETERMINED] * n, np.zeros(n), [[] for _ in range(n)], np.zeros(n, bool)
     per_byte = model.scores[trigram]
     per_byte[data == 32] = 0
     scores = np.add.reduceat(per_byte, starts).astype(np.float32)
@@ -177,6 +184,8 @@ def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.nd
     amount = np.zeros((n, width))
     owner = np.repeat(np.arange(n), np.diff(bounds))
     np.add.at(amount, (owner, labels), ends - starts)
+    explained = model.familiar[trigram[data != 32], np.repeat(labels, ends - starts)]
+    fits = np.bincount(np.repeat(owner, ends - starts), explained, n) >= 0
     best = amount.argmax(1)
     evidence = np.zeros((n, width))
     np.add.at(evidence, owner, scores * (labels == best[owner])[:, None])
@@ -199,19 +208,22 @@ def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.nd
     for t, a, b, lab in zip(span_text.tolist(), (points[starts[begins]] - base).tolist(), (points[ends[last]] - base).tolist(), labels[begins].tolist()):
         if languages[t] != UNDETERMINED:
             spans[t].append({"start": a, "end": b, "lang": model.languages[lab]})
-    return languages, values, spans
+    return languages, values, spans, fits
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Column], text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Column], text: str = "text", with_fit: bool = False) -> DataFrame:
     """One row per row of ``docs``: the ``keep`` columns, then ``lang_pred``, ``score`` (0 to 1) and ``spans``.
 
+    The score compares the known languages with each other, so a text in another
+    one has the closest of them. with_fit: add ``fits``, which is false for it.
+
     A text that is null, empty or without any letter is "und" with score 0 and
     no spans, and so is every text when there is no model. Repeated rows get
     equal results. Columns of ``docs`` that are not kept are never read.
     """
     rows = docs.select(*keep, F.col(text).alias("_text_"))
     kept = [f for f in rows.schema.fields if f.name != "_text_"]
-    schema = T.StructType([*kept, *T._parse_datatype_string("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>").fields])
+    schema = T.StructType([*kept, *T._parse_datatype_string("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>" + ", fits boolean" * with_fit).fields])
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,15 +231,15 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Colu
         for batch in batches:
             for part in slices(batch, "_text_"):
                 n = part.num_rows
-                found = label_batch(part.column("_text_"), known) if known else ([UNDETERMINED] * n, np.zeros(n), [[]] * n)
+                found = label_batch(part.column("_text_"), known) if known else ([UNDETERMINED] * n, np.zeros(n), [[]] * n, np.zeros(n, bool))
                 spans = pa.array(found[2], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), spans], names=[f.name for f in schema.fields])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), spans, *[pa.array(found[3])] * with_fit], names=[f.name for f in schema.fields])
 
     return rows.mapInArrow(label, schema)
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.0, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, in full, whose language can be told: those that are not "und" and reach ``least_score``."""
+    """The rows of ``docs``, in full, in a language of the model: those that are not "und", fit it and reach ``least_score``."""
     names = docs.columns
-    found = identify(docs, model, [F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")], text)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    found = identify(docs, model, [F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")], text, with_fit=True)
+    return found.where(F.col("fits") & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
