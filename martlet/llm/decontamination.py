@@ -1,6 +1,7 @@
 """Benchmark items inside training documents, with some words changed.
 
-Every stretch of a document that is as long as an item is a window. A window with
+Every stretch of a document that is as long as an item is a window. Near the end of
+a document, windows may run past it by as many words as an item may lose. A window with
 too few pairs or triples of words that occur in an item of its length is passed
 over; no match is lost by it, as an edit costs an item two pairs and three triples
 at most.
@@ -138,23 +139,34 @@ def find_in_texts(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int
     known = {n: summed(b) for n, b in bits.items()}
     found: dict[tuple[int, int], list[int]] = defaultdict(list)
     for length, (keys, items) in index.keys.items():
-        # A text that is shorter than an item by no more than the edits is padded on its right by the walk.
-        n = len(hashes) - length + 1
-        if n < 1:
-            continue
+        n = max(0, len(hashes) - length + 1)
         at = np.arange(n)
+        # These run past the end of their text, by no more words than an item may lose. The walk reads 0 there.
+        late = (bounds[1:, None] - np.arange(length - index.edits(length), length)).ravel()
+        stops = np.repeat(bounds[1:], index.edits(length))
+        inside_text = late >= np.repeat(bounds[:-1], index.edits(length))
+        late, stops = late[inside_text], stops[inside_text]
         for size in (3, 2):
             inside = length - size + 1  # so many runs of this size lie in a window
             needed = inside - size * index.edits(length)
             if needed > 0:
                 at = np.flatnonzero(known[size][inside:][:n] - known[size][:n] >= needed)
-                if len(at):
+                # Removed words cost an item no more runs than other edits, so the same number must lie before the end.
+                whole = stops - late >= size
+                late, stops = late[whole], stops[whole]
+                enough = known[size][stops - size + 1] - known[size][late] >= needed
+                late, stops = late[enough], stops[enough]
+                if len(at) or len(late):
                     own = summed(bits[size] & _length_bit(length))
                     at = at[own[at + inside] - own[at] >= needed]
+                    enough = own[stops - size + 1] - own[late] >= needed
+                    late, stops = late[enough], stops[enough]
                 break
         at = at[text_of_word[at] == text_of_word[at + length - 1]]
-        for some in np.array_split(at, len(at) // 20_000 + 1):
-            own = sample_keys(hashes[some[:, None] + np.arange(length)])
+        at, stops = np.concatenate([at, late]), np.concatenate([at + length, stops])
+        for some, stop in zip(np.array_split(at, len(at) // 20_000 + 1), np.array_split(stops, len(at) // 20_000 + 1)):
+            word = some[:, None] + np.arange(length)
+            own = sample_keys(np.where(word < stop[:, None], hashes[np.minimum(word, len(hashes) - 1)], np.uint64(0)))
             first, last = np.searchsorted(keys, own.ravel(), "left"), np.searchsorted(keys, own.ravel(), "right")
             hit = np.flatnonzero(last > first)
             count = (last - first)[hit]
