@@ -4,7 +4,8 @@ Each text is measured once. Mergeable KLL sketches of every measure are built
 per language and source; sketches of small groups are merged with those of
 their language, or of all rows, so that every group has a threshold from enough
 texts. A text is kept if none of its measures lies far outside the usual range
-of its group.
+of its group. How wide this range is depends on the middle half of the texts only,
+and never on a group alone, so that a group with much junk doesn't excuse it.
 """
 
 from __future__ import annotations
@@ -90,12 +91,14 @@ def _shares() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), least_rows: int = 200, spread: float = 4.0) -> DataFrame:
+def thresholds(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), least_rows: int = 200, spread: float = 7.6) -> DataFrame:
     """The range in which a text of each group may lie: for each measure ``<name>_low`` and ``<name>_high``.
 
-    A measure may lie ``spread`` times as far from the median as the 10th or
-    90th percentile does, and at least the distance that MEASURES states. A
-    group of fewer than ``least_rows`` texts takes the merged sketch of its
+    A measure may lie ``spread`` times as far from the median as the quartile on
+    that side does (7.6 times is about 5 standard deviations of a normal
+    distribution), and at least the distance that MEASURES states. Of the
+    quartiles of the group, of its first column's value and of all texts, the one
+    closest to its median counts. A group of fewer than ``least_rows`` texts takes the merged sketch of its
     first column's value, and that of all texts if this is too small as well.
     """
     outer, inner = groups
@@ -107,12 +110,13 @@ def thresholds(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")
     pack = lambda df, name: df.select(*[c for c in df.columns if c not in ("n", *MEASURES)], F.struct("n", *MEASURES).alias(name))
     own, middle, top = pack(sketches, "own"), pack(by_outer.withColumnRenamed(outer, "_outer_"), "middle"), pack(everything, "top")
     joined = own.join(middle, F.col(outer).eqNullSafe(F.col("_outer_"))).join(F.broadcast(top))
-    chosen = joined.select(outer, inner, F.when(F.col("own.n") >= least_rows, F.col("own")).when(F.col("middle.n") >= least_rows, F.col("middle")).otherwise(F.col("top")).alias("s"))
+    chosen = joined.select(outer, inner, "middle", "top", F.when(F.col("own.n") >= least_rows, F.col("own")).when(F.col("middle.n") >= least_rows, F.col("middle")).otherwise(F.col("top")).alias("s"))
     limits = []
     for name, (least, sides) in MEASURES.items():
-        low, mid, high = (F.kll_sketch_get_quantile_double(F.col(f"s.{name}"), F.lit(q)) for q in (0.1, 0.5, 0.9))
-        limits.append((mid - F.greatest((mid - low) * spread, F.lit(least)) if sides == "both" else F.lit(float("-inf"))).alias(f"{name}_low"))
-        limits.append((mid + F.greatest((high - mid) * spread, F.lit(least))).alias(f"{name}_high"))
+        at = lambda sketch, q, name=name: F.kll_sketch_get_quantile_double(F.col(f"{sketch}.{name}"), F.lit(q))
+        reach = lambda q: F.greatest(spread * F.least(*[F.when(F.col(f"{x}.n") >= enough, F.abs(at(x, q) - at(x, 0.5))) for x, enough in (("s", 0), ("middle", least_rows), ("top", 0))]), F.lit(least))
+        limits.append((at("s", 0.5) - reach(0.25) if sides == "both" else F.lit(float("-inf"))).alias(f"{name}_low"))
+        limits.append((at("s", 0.5) + reach(0.75)).alias(f"{name}_high"))
     return chosen.select(outer, inner, *limits)
 
 
