@@ -32,6 +32,8 @@ ITEMS_PER_PASS = 20_000
 #: Independent walks, samples from each, and positions in a sample. With a fifth of the words changed, a window still meets its item in some sample with a probability over 0.99.
 WALKS, SAMPLES, POSITIONS = 4, 10, 3
 _RUN_BITS = 20
+#: Bytes of text searched at once. The windows of a byte take dozens of bytes.
+SLICE = 1 << 20
 
 
 @dataclass
@@ -209,7 +211,7 @@ def matches(docs: DataFrame, items: DataFrame, tolerance: float = 0.2, key: str
         def search(batches: Iterator[pa.RecordBatch], broadcast=broadcast) -> Iterator[pa.RecordBatch]:
             index = broadcast.value
             for batch in batches:
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", SLICE):
                     found = find_in_texts(part.column("text"), index)
                     if found:
                         ids = part.column("doc_id").to_pylist()

@@ -39,6 +39,8 @@ _RANGE_STARTS = np.array([start for start, _ in SCRIPT_RANGES])
 _RANGE_SCRIPTS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
 TABLE_BITS = 17
+#: Bytes of text labelled at once. The scores of a byte take dozens of bytes.
+SLICE = 1 << 20
 #: More than the scores of any text add up to; keeps the running sums of neighbouring texts apart.
 _APART = 1e8
 
@@ -86,7 +88,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows
         trigrams: dict[str, np.ndarray] = {}
         scripts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 data, offsets, trigram = _letters(part.column("text"))
                 starts, _ = runs(data != 32, offsets)
                 script, first = _scripts(data, starts) if len(starts) else starts, np.searchsorted(starts, offsets)
@@ -211,11 +213,11 @@ def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.nd
     return languages, values, spans, fits
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Column], text: str = "text", with_fit: bool = False) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Column], text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the ``keep`` columns, then ``lang_pred``, ``score`` (0 to 1) and ``spans``.
 
     The score compares the known languages with each other, so a text in another
-    one has the closest of them. with_fit: add ``fits``, which is false for it.
+    one has the closest of them.
 
     A text that is null, empty or without any letter is "und" with score 0 and
     no spans, and so is every text when there is no model. Repeated rows get
@@ -223,23 +225,38 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str | Colu
     """
     rows = docs.select(*keep, F.col(text).alias("_text_"))
     kept = [f for f in rows.schema.fields if f.name != "_text_"]
-    schema = T.StructType([*kept, *T._parse_datatype_string("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>" + ", fits boolean" * with_fit).fields])
+    schema = T.StructType([*kept, *T._parse_datatype_string("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>").fields])
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = broadcast.value
         for batch in batches:
-            for part in slices(batch, "_text_"):
+            for part in slices(batch, "_text_", SLICE):
                 n = part.num_rows
-                found = label_batch(part.column("_text_"), known) if known else ([UNDETERMINED] * n, np.zeros(n), [[]] * n, np.zeros(n, bool))
+                found = label_batch(part.column("_text_"), known) if known else ([UNDETERMINED] * n, np.zeros(n), [[]] * n)
                 spans = pa.array(found[2], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), spans, *[pa.array(found[3])] * with_fit], names=[f.name for f in schema.fields])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), spans], names=[f.name for f in schema.fields])
 
     return rows.mapInArrow(label, schema)
 
 
+def known_language(model: LanguageModel | None, least_score: float, docs: DataFrame, text: str = "text") -> Column:
+    """Whether a text is in a language of the model: not "und", explained by it, and with a score of ``least_score`` or more.
+
+    Only the text goes to Python; the other columns of a row stay where they are.
+    """
+    broadcast = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE):
+            languages, scores, _, fits = label_batch(part.column("text"), broadcast.value)
+            out.append(fits & (scores >= least_score) & np.array([x != UNDETERMINED for x in languages]))
+        return pa.array(np.concatenate(out) if out else [], pa.bool_())
+
+    return F.arrow_udf(known, "boolean")(F.col(text)) if model else F.lit(False)
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.0, text: str = "text") -> DataFrame:
     """The rows of ``docs``, in full, in a language of the model: those that are not "und", fit it and reach ``least_score``."""
-    names = docs.columns
-    found = identify(docs, model, [F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")], text, with_fit=True)
-    return found.where(F.col("fits") & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    return docs.where(known_language(model, least_score, docs, text))
