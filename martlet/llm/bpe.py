@@ -27,10 +27,29 @@ def encoding(folder: str | None = None) -> tiktoken.Encoding:
 
 
 def encoder(folder: str | None = None):
-    """A function from a text to its token ids; any text will do."""
+    """A function from a text to its token ids; any text will do. END_OF_TEXT in it is plain text."""
     return partial(_encode, encoding(folder))
 
 
+#: The one special token of the vocabulary; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
+
+def encoder_with_special(folder: str | None = None):
+    """As encoder, but every END_OF_TEXT in a text becomes its own id, as the vocabulary's JSON form has it."""
+    own = encoding(folder)
+    special = own.max_token_value + 1
+
+    def encode(text: str) -> list[int]:
+        first, *rest = text.split(END_OF_TEXT)
+        ids = _encode(own, first)
+        for part in rest:
+            ids = [*ids, special, *_encode(own, part)]
+        return ids
+
+    return encode
+
+
 def _encode(own: tiktoken.Encoding, text: str) -> list[int]:
     try:
         return own.encode_ordinary(text)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm import topics
-from martlet.llm.bpe import encoder
+from martlet.llm.bpe import encoder_with_special
 from martlet.sources.store import checkpointed
 
 VOCABULARY = 1 << 16
@@ -40,7 +40,7 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
     kind = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer_dir)
+        ids_of = encoder_with_special(tokenizer_dir)
         for batch in batches:
             sizes, ids = [], []
             for value in batch.column("text"):
