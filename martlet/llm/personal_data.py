@@ -77,7 +77,7 @@ def _of_kind(kind: str, text: Column) -> Column:
     """The candidates of one kind in ``text``, as structs in their order."""
     pattern = F.lit(PATTERNS[kind])
     found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("matches"), F.split(text, PATTERNS[kind], -1).alias("gaps"))
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,rank:int,strict:boolean,form:int,words:int,around:int>>")
+    empty = F.from_json(F.lit("[]"), "array<struct<start:int,rank:int,end:int,strict:boolean,form:int,words:int,around:int>>")
     rank = KINDS.index(kind)
 
     def spans(both: Column) -> Column:
@@ -91,7 +91,7 @@ def _of_kind(kind: str, text: Column) -> Column:
             near = F.right(gap, F.lit(_BEFORE))
             after = F.left(F.get(gaps, i + 1), F.lit(1))
             span = F.struct(
-                start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), strict.alias("strict"), _vote(strict).alias("form"),
+                start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), strict.alias("strict"), _vote(strict).alias("form"),
                 _vote(near.rlike(rf"(?i)(?:^|[^a-z])(?:{GAZETTEER[kind]})[^a-z0-9]*$"), F.lit(False)).alias("words"),
                 _vote(near.rlike(r"[=:\"'(<]\s*$") | after.rlike("^[\"')>]"), near.rlike("[A-Za-z0-9]$") | after.rlike("^[A-Za-z0-9]")).alias("around"),
             )
@@ -180,11 +180,20 @@ def fit(spans: DataFrame, column: str = "candidates") -> dict[tuple[str, int, in
 
 
 def find(docs: DataFrame, keep: Sequence[str | Column], text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: the ``keep`` columns and ``spans``, the accepted spans (start, end, rank of the kind, strict) by start and kind."""
+    """One row per row of ``docs``: the ``keep`` columns and ``spans``, the accepted spans (start, rank of the kind, end, strict) by start and kind.
+
+    A null or empty text has no spans. Repeated rows each get their own equal result; of an
+    empty table nothing is returned."""
     found = checkpointed(docs.select(*keep, candidates(F.col(text)).alias("_candidates_")))
     return found.select(*found.columns[:-1], accepted(F.col("_candidates_"), fit(found, "_candidates_")).alias("spans"))
 
 
+def count_of(kind: str, spans: Column) -> Column:
+    """How many of ``spans`` have this kind."""
+    rank = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+
 def written(spans: Column) -> Column:
     """kind:start:end of each span, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
