@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import decontamination, language, ngram_join, packing, personal_data, quality, sharding, token_counts, toxicity, urls
+from martlet.llm import chat, decontamination, interactions, language, merkle, ngram_join, packing, personal_data, quality, sharding, token_counts, toxicity, urls
 from martlet.sources.store import checkpointed
 
 
@@ -50,7 +50,7 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the spans whose form is proof enough, and all spans."""
     found = personal_data.find(table(spark, base, "documents"), ["doc_id"])
     certain = F.filter("spans", lambda s: (s["rank"] < len(personal_data.CERTAIN)) & s["strict"])
-    counts = [F.size(F.filter("certain", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.CERTAIN)]
+    counts = [personal_data.count_of(kind, F.col("certain")).alias(f"n_{kind}") for kind in personal_data.CERTAIN]
     digest = F.sha2(personal_data.written(F.col("certain")).cast("binary"), 256).alias("base_sha256")
     return found.withColumn("certain", certain).select("doc_id", *counts, digest, personal_data.written(F.col("spans")).alias("spans"))
 
@@ -101,3 +101,24 @@ def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
     """Where an item of the benchmark occurs in a document, up to a fifth of its words changed."""
     return decontamination.matches(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What is read back from the training text of every conversation: its turns, the assistant's texts, and digests of both."""
+    return chat.digests(chat.formatted(conversations))
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_checks(docs: DataFrame, received: str = "received") -> DataFrame:
+    """The manifest of all documents, and whether each is proven to be in it with ``received`` in place of its text."""
+    copy = merkle.leaf([*MANIFEST_COLUMNS[:-1], received]).alias("received")
+    found = merkle.manifest(docs, MANIFEST_COLUMNS, keep=[copy])
+    out = found.select("doc_id", "leaf", "subroot", "root", merkle.witness_digest(F.col("witness")).alias("proof_sha256"), merkle.folded(F.col("received"), F.col("witness")).alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, per source."""
+    return interactions.audit(interactions.document_failures(table(spark, base, "documents"), table(spark, base, "labels")), "ABCDE")

@@ -11,10 +11,10 @@ from martlet.sources.store import checkpointed
 BROADCAST_ROWS = 1_000_000
 
 
-def small_side(rows: DataFrame) -> DataFrame:
-    """``rows``, stored, with a broadcast hint if their number allows it. They hold a few integers each."""
+def small_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows``, stored, with a broadcast hint if there are ``most`` at most. By default they hold a few integers each."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def restricted(rows: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
