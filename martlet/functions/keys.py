@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +53,20 @@ def signed_amount(sale: str | Column, refund: str | Column) -> Column:
 def instant(at: dt.datetime) -> Column:
     """``at`` as a timestamp. Without a zone it is read as UTC, wherever the driver runs."""
     return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """128 bits that tell rows apart by ``columns``; nulls are equal to each other and to nothing else."""
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second"), *reversed(parts)).alias("b"))
+
+
+def micros(at: dt.datetime) -> int:
+    """``at`` in microseconds since 1970, as ``unix_micros`` has it. Without a zone it is read as UTC."""
+    zoned = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    return (zoned - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def from_micros(value: int) -> dt.datetime:
+    """The time in UTC, without a zone, that is ``value`` microseconds after the start of 1970."""
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=value)

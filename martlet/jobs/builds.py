@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.jobs.ledger import ledger_sources
 from martlet.plans import builds, history, inventory, marts, quality
+from martlet.plans.quality import checked_sources
 from martlet.plans.staging import stage
+from martlet.sources.parts import PartedTable, merge_latest
 from martlet.sources.store import VersionedTable, new_location, stored, try_read
-from martlet.sources.tables import Sources, publish_view
+from martlet.sources.tables import publish_view
 from martlet.streaming import feeds
 
 # Default run times of the run-stamp snapshot sequence: three daily builds.
@@ -33,7 +36,7 @@ def incremental_ledger_merge(spark: SparkSession, base: str, location: str | Non
 
     Default cutoffs: each New Year across the loads, then the newest load time.
     """
-    src = Sources(spark, base)
+    src = ledger_sources(spark, base)
     cuts = cutoffs if cutoffs is not None else builds.yearly_cutoffs(src)
     return builds.merge_ledger_batches(spark, src, location or new_location(spark, "ledger_merged"), cuts)
 
@@ -42,29 +45,29 @@ def ledger_date_backfill(spark: SparkSession, base: str, first_day: dt.date = BA
                          last_day: dt.date = BACKFILL_LAST_DAY, path: str | None = None) -> DataFrame:
     """Rebuild the stored ledger's dates in ``[first_day, last_day]``; returns the rows of those dates.
 
-    Without ``path`` the full uncapped ledger is first written to a new
-    location, partitioned by transaction date, and then backfilled.
+    Without ``path`` the full uncapped ledger is first stored at a new
+    location, in one part per transaction date, and then backfilled.
     """
-    src = Sources(spark, base)
+    src = ledger_sources(spark, base)
+    table = PartedTable(spark, path or new_location(spark, "ledger_by_date"))
     if path is None:
-        path = new_location(spark, "ledger_by_date")
-        full = marts.transactions(src, capped=False)
-        marts.by_date(full).write.partitionBy("transaction_date").parquet(path)
-    return builds.backfill_dates(spark, src, path, first_day, last_day)
+        builds.store_by_date(table, marts.transactions(src, capped=False))
+    return builds.backfill_dates(table, src, first_day, last_day)
 
 
 def store_sales_latest(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Raw store sales upserted into a table keyed by ticket line; the latest delivery wins."""
-    table = VersionedTable(spark, location or new_location(spark, "store_sales_latest"))
-    rows = Sources(spark, base)["store_sales"]
-    return builds.upsert_latest(table, rows, ("ss_item_sk", "ss_ticket_number"), "loaded_at")
+    table = PartedTable(spark, location or new_location(spark, "store_sales_latest"))
+    rows = checked_sources(spark, base, ["store_sales"])["store_sales"]
+    merge_latest(table, rows, ("ss_item_sk", "ss_ticket_number"), "loaded_at")
+    return table.read(rows.schema)
 
 
 def run_stamp(spark: SparkSession, base: str, run_at: dt.datetime | None = None, run_id: int = -1,
               location: str | None = None) -> DataFrame:
     """The stores table stamped with build time, run id and hashed key, stored as a full rebuild."""
     at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamped = history.stamp_run(Sources(spark, base)["stores"], ["store_sk"], at, run_id)
+    stamped = history.stamp_run(checked_sources(spark, base, ["stores"])["stores"], ["store_sk"], at, run_id)
     table = VersionedTable(spark, location or new_location(spark, "run_stamp"))
     table.commit(stamped, mark=at.isoformat())
     return table.read(stamped.schema)
@@ -79,7 +82,7 @@ def run_stamp_snapshot(spark: SparkSession, base: str, run_times=RUN_STAMP_TIMES
     root = location or new_location(spark, "run_stamp_history")
     stamps = VersionedTable(spark, f"{root}/run_stamp")
     snaps = VersionedTable(spark, f"{root}/snapshot")
-    stores = Sources(spark, base)["stores"]
+    stores = checked_sources(spark, base, ["stores"])["stores"]
     head = snaps.latest()
     done = dt.datetime.fromisoformat(head[2]) if head else None
     for at in sorted(run_times):
@@ -91,33 +94,15 @@ def run_stamp_snapshot(spark: SparkSession, base: str, run_times=RUN_STAMP_TIMES
     return snaps.read()
 
 
-def inventory_level_history(spark: SparkSession, base: str, location: str | None = None,
-                            runs_per_version: int = 52) -> DataFrame:
-    """Type-2 history of stock on hand, replaying weekly counts as snapshot runs.
+def inventory_level_history(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Type-2 history of stock on hand, with one committed version per weekly count.
 
-    Runs are applied in order, ``runs_per_version`` at a time in one pass,
-    and each group is committed as a new history version whose mark is its
-    last run time; a restart skips runs up to the last committed mark.
+    Started again at the same location, it goes on after the last recorded count.
     """
-    src = Sources(spark, base)
-    table = VersionedTable(spark, location or new_location(spark, "inventory_level_history"))
-    runs = inventory.stock_runs(src).cache()
-    times = sorted(r[0] for r in runs.select("run_at").distinct().collect())
-    head = table.latest()
-    last = dt.datetime.fromisoformat(head[2]) if head else None
-    pending = [t for t in times if last is None or t > last]
-    for i in range(0, len(pending), runs_per_version):
-        chunk = pending[i:i + runs_per_version]
-        current = table.read()
-        part = runs.where(F.col("run_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        table.commit(inventory.stock_history_after(current, part, last), mark=chunk[-1].isoformat())
-        last = chunk[-1]
-    out = table.read()
-    runs.unpersist()
-    if out is None:
-        return inventory.stock_history_after(None, runs.limit(0), None)
-    return out.select("item_sk", "warehouse_sk", "quantity_on_hand", "scd_id", "updated_at", "valid_from",
-                      "valid_to")
+    src = checked_sources(spark, base, ("inventory", "date_dim"))
+    table = PartedTable(spark, location or new_location(spark, "inventory_level_history"))
+    inventory.record_stock_runs(table, inventory.stock_runs(src))
+    return inventory.stock_history(table)
 
 
 # --- nightly build ------------------------------------------------------------------
@@ -143,7 +128,7 @@ def nightly_build(spark: SparkSession, base: str, run_at: dt.datetime | None = N
     at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     root = location or new_location(spark, "nightly_build")
     log_path = f"{root}/_built"
-    src = Sources(spark, base)
+    src = checked_sources(spark, base, (*STAGED_FOR_BUILD, "customers", "stores"))
 
     def logged() -> dict[str, tuple[int, str]]:
         log = try_read(spark, log_path, BUILD_LOG_SCHEMA)

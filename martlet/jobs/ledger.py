@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import marts
 from martlet.plans.marts import by_date
-from martlet.plans.quality import key_audit_of
+from martlet.plans.quality import checked_sources, key_audit_of
+from martlet.plans.reports import ledger_reconciliation as reconciled
 from martlet.plans.staging import stage
 from martlet.sources.store import new_location, stored
-from martlet.sources.tables import Sources, publish_view, read_source
 from martlet.sources.schemas import declared_schema
+from martlet.sources.tables import Sources, publish_view
+
+LOOKUPS = ("customers", "stores", "date_dim")
+
+
+def ledger_sources(spark: SparkSession, base: str) -> Sources:
+    """All that a ledger is built from, its columns checked."""
+    return checked_sources(spark, base, (*marts.FACTS, *LOOKUPS))
+
 
 def write_ledger(spark: SparkSession, ledger: DataFrame, name: str) -> DataFrame:
     """Write ``ledger`` partitioned by transaction date to a new location and read it back.
@@ -34,7 +43,7 @@ def write_ledger(spark: SparkSession, ledger: DataFrame, name: str) -> DataFrame
 # --- staging -----------------------------------------------------------------
 
 def _stage_job(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return publish_view(stage(read_source(spark, base, table), table), f"stage_{table}")
+    return publish_view(stage(checked_sources(spark, base, [table])[table], table), f"stage_{table}")
 
 
 def stage_store_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -97,31 +106,31 @@ def stage_dimension_at(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def sales_unioned(spark: SparkSession, base: str) -> DataFrame:
     """Capped staged sales of all channels in eight columns."""
-    facts = marts.stage_facts(Sources(spark, base), capped=True)
+    facts = marts.stage_facts(checked_sources(spark, base, marts.FACTS), capped=True)
     return publish_view(marts.sales_unioned(facts), "sales_unioned")
 
 
 def returns_unioned(spark: SparkSession, base: str) -> DataFrame:
     """Capped staged returns of all channels in seven columns, warehouse rules."""
-    facts = marts.stage_facts(Sources(spark, base), capped=True)
+    facts = marts.stage_facts(checked_sources(spark, base, marts.FACTS), capped=True)
     return publish_view(marts.returns_unioned(facts), "returns_unioned")
 
 
 def sales_superset(spark: SparkSession, base: str) -> DataFrame:
     """Capped staged sales stacked into the superset of their columns."""
-    facts = marts.stage_facts(Sources(spark, base), capped=True)
+    facts = marts.stage_facts(checked_sources(spark, base, marts.FACTS), capped=True)
     return publish_view(marts.sales_superset(facts), "sales_superset")
 
 
 def returns_superset(spark: SparkSession, base: str) -> DataFrame:
     """Capped staged returns stacked into the superset of their columns."""
-    facts = marts.stage_facts(Sources(spark, base), capped=True)
+    facts = marts.stage_facts(checked_sources(spark, base, marts.FACTS), capped=True)
     return publish_view(marts.returns_superset(facts), "returns_superset")
 
 
 def ledger_unenriched(spark: SparkSession, base: str) -> DataFrame:
     """Every sale and return line, signed, before lookups, with its date keys."""
-    facts = marts.stage_facts(Sources(spark, base), capped=False)
+    facts = marts.stage_facts(checked_sources(spark, base, marts.FACTS), capped=False)
     return publish_view(marts.ledger_unenriched(facts), "ledger_unenriched")
 
 
@@ -131,7 +140,8 @@ def transactions(spark: SparkSession, base: str) -> DataFrame:
     Also runs the key checks on ``transaction_id``, stores their results and
     publishes them as the view ``transactions_key_checks``.
     """
-    ledger = publish_view(marts.transactions(Sources(spark, base), capped=True), "transactions")
+    # Stored first, so that the checks and the caller read the ledger instead of building it again.
+    ledger = publish_view(stored(marts.transactions(ledger_sources(spark, base), capped=True), "transactions"), "transactions")
     checks = key_audit_of([("transactions", "transaction_id", ledger)])
     publish_view(stored(checks, "transactions_key_checks"), "transactions_key_checks")
     return ledger
@@ -139,17 +149,23 @@ def transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def transactions_duplicate(spark: SparkSession, base: str) -> DataFrame:
     """The same ledger published under a second name for another consumer group."""
-    ledger = marts.transactions(Sources(spark, base), capped=True)
+    ledger = marts.transactions(ledger_sources(spark, base), capped=True)
     return publish_view(ledger, "transactions_duplicate")
 
 
 def transactions_uncapped(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse rules over every fact row, written partitioned by transaction date."""
-    ledger = marts.transactions(Sources(spark, base), capped=False)
+    ledger = marts.transactions(ledger_sources(spark, base), capped=False)
     return publish_view(write_ledger(spark, ledger, "transactions_uncapped"), "transactions_uncapped")
 
 
 def transactions_corrected(spark: SparkSession, base: str) -> DataFrame:
     """Corrected rules over every fact row, written partitioned by transaction date."""
-    ledger = marts.transactions(Sources(spark, base), capped=False, corrected=True)
+    ledger = marts.transactions(ledger_sources(spark, base), capped=False, corrected=True)
     return publish_view(write_ledger(spark, ledger, "transactions_corrected"), "transactions_corrected")
+
+
+def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """The written uncapped ledger against the raw facts: rows and amounts per transaction type and date."""
+    src = ledger_sources(spark, base)
+    return reconciled(src, write_ledger(spark, marts.transactions(src, capped=False), "ledger_reconciled"))

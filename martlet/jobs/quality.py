@@ -114,9 +114,9 @@ def schema_conformance_check(spark: SparkSession, base: str) -> DataFrame:
     """Found against declared columns and types of the twelve raw tables; fails on missing or mismatched ones."""
     src = Sources(spark, base)
     tables = [*LOADED_TABLES, "item", "promotion", "customers", "stores", "date_dim"]
-    report = quality.schema_conformance(spark, [(t, src.raw(t).schema) for t in tables])
-    quality.require_conformance(report.where(F.col("status").isin("missing", "type_mismatch")).collect())
-    return report
+    found = [(t, src.raw(t).schema) for t in tables]
+    quality.require_conformance(found)
+    return quality.schema_conformance(spark, found)
 
 
 def store_sales_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import approx, customers, inventory, items, marts, models, reports
+from martlet.plans import approx, customers, inventory, items, marts, models, recommendations, reports
 from martlet.sources.tables import Sources
 
 
@@ -190,3 +190,38 @@ def return_propensity_model(spark: SparkSession, base: str) -> DataFrame:
 def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Unit demand per item for the next four weeks."""
     return models.weekly_demand_forecast(_src(spark, base))
+
+
+def item_recommendations(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """``n`` items for each buying customer that they have not bought yet."""
+    return recommendations.item_recommendations(_src(spark, base), n)
+
+
+def sales_by_valid_item_version(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per recorded item and the product version that was valid on the sold date."""
+    return items.sales_by_valid_item_version(_src(spark, base))
+
+
+def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Changes between stock counts that shipments and returns do not explain."""
+    return inventory.stock_reconciliation(_src(spark, base))
+
+
+def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """A profile of every customer."""
+    return customers.customer_360(_src(spark, base))
+
+
+def outlet_profit_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, returns and profit per outlet, channel and overall."""
+    return reports.outlet_profit_report(_src(spark, base))
+
+
+def returns_reason_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each return reason per channel and month."""
+    return reports.returns_reason_mix(_src(spark, base))
+
+
+def ledger_net_by_item_month(spark: SparkSession, base: str) -> DataFrame:
+    """Net revenue per item and month from line totals."""
+    return reports.ledger_net_by_item_month(_src(spark, base))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.keys import KEY_SEPARATOR
+from martlet.functions.keys import KEY_SEPARATOR, from_micros, instant, micros
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -80,7 +80,9 @@ def _check_runs(runs: DataFrame, key_cols: Sequence[str], check_cols: Sequence[s
 
 
 def last_run_at(history: DataFrame) -> dt.datetime | None:
-    return history.agg(F.max("updated_at")).first()[0]
+    """The latest run in ``history``, in UTC and without a zone."""
+    last = history.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    return None if last is None else from_micros(last)
 
 
 def apply_runs(
@@ -139,6 +141,31 @@ def apply_runs(
     return closed.select(*source_cols, *SCD_COLUMNS).unionByName(out)
 
 
+def openings(opened: DataFrame, runs: DataFrame, key_cols: Sequence[str], check_cols: Sequence[str],
+             run_col: str = "run_at") -> DataFrame:
+    """The rows of ``runs`` that open a version: their key is new, or its checked values differ from those before.
+
+    opened: the versions that the history has opened so far, with the same
+    columns. Of rows that repeat a key in a run, one counts.
+    """
+    columns = [*key_cols, *check_cols, run_col]
+    values = F.struct(*check_cols)
+    last = opened.groupBy(*key_cols).agg(F.max_by(values, run_col).alias("__values"), F.max(run_col).alias(run_col))
+    new = runs.groupBy(*key_cols, run_col).agg(F.first(values).alias("__values"))
+    stacked = last.withColumn("__new", F.lit(False)).unionByName(new.withColumn("__new", F.lit(True)))
+    line = Window.partitionBy(*key_cols).orderBy(run_col)
+    changed = ~F.col("__values").eqNullSafe(F.lag("__values").over(line))
+    return stacked.withColumn("__changed", changed).where("__new and __changed").select(*key_cols, "__values.*", run_col).select(*columns)
+
+
+def history_of(opened: DataFrame, key_cols: Sequence[str], run_col: str = "run_at") -> DataFrame:
+    """The history whose versions were opened by ``opened``: each lasts until the next one of its key."""
+    line = Window.partitionBy(*key_cols).orderBy(run_col)
+    return opened.select(
+        *[c for c in opened.columns if c != run_col], scd_id(key_cols, F.col(run_col)).alias("scd_id"),
+        F.col(run_col).alias("updated_at"), F.col(run_col).alias("valid_from"), F.lead(run_col).over(line).alias("valid_to"))
+
+
 def snapshot(
     history: DataFrame,
     source: DataFrame,
@@ -149,10 +176,10 @@ def snapshot(
 ) -> DataFrame:
     """Apply one run of ``source`` at ``run_at`` to ``history``; refuses a run earlier than the last."""
     last = last_run_at(history)
-    if last is not None and run_at < last:
+    if last is not None and micros(run_at) < micros(last):
         raise SnapshotError(f"run at {run_at} is earlier than the last run at {last}")
-    runs = source.withColumn("run_at", F.lit(run_at).cast("timestamp"))
-    if last is not None and run_at == last:
+    runs = source.withColumn("run_at", instant(run_at))
+    if last is not None and micros(run_at) == micros(last):
         # Repeating the latest run: only keys absent from the history can be new.
         return _repeat_latest(history, runs, key_cols, check_cols, ts_format)
     return apply_runs(history, runs, key_cols, check_cols, "run_at", ts_format)

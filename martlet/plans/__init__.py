@@ -9,6 +9,8 @@ REFERENCE_SQL = (
     "store_monthly_rank", "returns_by_reason", "return_rate_by_item", "cross_channel_customers", "orphan_returns",
     "stockout_weeks", "inventory_latest_on_hand", "basket_stats_by_store", "ship_lag_by_mode",
     "duplicate_delivery_report", "item_current_version", "promotion_lift", "weekday_sales_pivot",
+    "sales_by_valid_item_version", "stock_reconciliation", "customer_360", "outlet_profit_report",
+    "returns_reason_mix", "ledger_net_by_item_month",
 )
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions.keys import from_micros, instant
 from martlet.plans import marts
 from martlet.plans.quality import label_store_sales
-from martlet.sources.store import VersionedTable, overwrite_partitions
+from martlet.sources.parts import PartedTable, merge_latest
 from martlet.sources.tables import Sources
 
 LINE_KEY = ("transaction_type", "transaction_id")
@@ -36,14 +37,6 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str, earliest: bool
     return packed.select(*key, "__row.*").select(*df.columns)
 
 
-def upsert_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Merge ``rows`` into the keyed table: per key the row with the latest ``order`` wins."""
-    current = table.read(rows.schema)
-    merged = rows if current is None else current.unionByName(rows)
-    table.commit(latest_per_key(merged, key, order))
-    return table.read(rows.schema)
-
-
 # --- incremental ledger ------------------------------------------------------------
 
 class WindowedSources:
@@ -57,9 +50,9 @@ class WindowedSources:
     def __getitem__(self, table: str) -> DataFrame:
         df = self.src[table]
         if table in self.FACTS:
-            cond = F.col("loaded_at") <= F.lit(self.high)
+            cond = F.col("loaded_at") <= instant(self.high)
             if self.low is not None:
-                cond = cond & (F.col("loaded_at") > F.lit(self.low))
+                cond = cond & (F.col("loaded_at") > instant(self.low))
             df = df.where(cond)
         return df
 
@@ -74,21 +67,19 @@ def merge_ledger_batches(spark: SparkSession, src: Sources, location: str,
     copies collapse. The cutoff is recorded only with the batch's commit, so a
     restart resumes after the last committed cutoff.
     """
-    table = VersionedTable(spark, location)
+    table = PartedTable(spark, location)
     head = table.latest()
-    done = dt.datetime.fromisoformat(head[2]) if head else None
+    done = dt.datetime.fromisoformat(head[1]) if head else None
     for cutoff in sorted(cutoffs):
         if done is not None and cutoff <= done:
             continue
         batch = marts.transactions(WindowedSources(src, done, cutoff), capped=False, extra=("loaded_at",))
-        current = table.read(batch.schema)
-        merged = batch if current is None else current.unionByName(batch)
-        table.commit(latest_per_key(merged, LINE_KEY, "loaded_at"), mark=cutoff.isoformat())
+        merge_latest(table, batch, LINE_KEY, "loaded_at", mark=cutoff.isoformat())
         done = cutoff
-    out = table.read()
-    if out is None:
+    if done is None:
         raise ValueError("no cutoff given")
-    return out.select(*marts.LEDGER_COLUMNS, "loaded_at")
+    schema = marts.transactions(src, capped=False, extra=("loaded_at",)).schema
+    return table.read(schema).select(*marts.LEDGER_COLUMNS, "loaded_at")
 
 
 def yearly_cutoffs(src: Sources) -> list[dt.datetime]:
@@ -97,33 +88,46 @@ def yearly_cutoffs(src: Sources) -> list[dt.datetime]:
     for t in WindowedSources.FACTS:
         part = src[t].select("loaded_at")
         bounds = part if bounds is None else bounds.unionAll(part)
-    row = bounds.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    row = bounds.agg(F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")).first()
     if row["hi"] is None:
         return []
-    cuts = [dt.datetime(y, 1, 1) for y in range(row["lo"].year + 1, row["hi"].year + 1)]
-    return cuts + [row["hi"]]
+    first, last = from_micros(row["lo"]), from_micros(row["hi"])
+    return [dt.datetime(y, 1, 1) for y in range(first.year + 1, last.year + 1)] + [last]
 
 
 # --- date backfill -------------------------------------------------------------------
 
-def backfill_dates(spark: SparkSession, src: Sources, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Rebuild the stored ledger's transaction-date partitions in ``[first_day, last_day]``.
+#: The part of the stored ledger that holds rows without a date.
+NO_DATE = "none"
+
+
+def date_part() -> Column:
+    """The part of a ledger stored by transaction date that a row belongs to."""
+    return F.coalesce(F.col("transaction_date").cast("string"), F.lit(NO_DATE))
+
+
+def store_by_date(table: PartedTable, ledger: DataFrame) -> None:
+    """Store ``ledger`` with a part for each transaction date."""
+    table.commit([("", table.write(marts.by_date(ledger), date_part()))])
+
+
+def backfill_dates(table: PartedTable, src: Sources, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rebuild the transaction dates in ``[first_day, last_day]`` of a ledger stored by date; returns their rows.
 
     Only the facts whose date key names a day in the range are read (the keys
     of the range's days, at most one per calendar day, are pushed to the
-    scans); the rebuilt rows replace exactly the partitions they fall in, and
-    every other partition, including the null-date one, is left as it was.
+    scans). The rebuilt days replace the stored ones, those without rows
+    included; every other date, and the rows without one, stay as they were.
     """
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
-    days = src["date_dim"].where(F.col("d_date").between(F.lit(first_day), F.lit(last_day)))
-    keys = sorted({r[0] for r in days.select("d_date_sk").collect()})
-    facts_in_range = _DateKeyedSources(src, keys)
-    ledger = marts.transactions(facts_in_range, capped=False)
-    in_range = ledger.where(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
-    overwrite_partitions(marts.by_date(in_range), path, ["transaction_date"])
-    stored = spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
-    return stored.where(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
+    in_range = F.col("d_date").between(F.lit(first_day), F.lit(last_day))
+    keys = sorted({r[0] for r in src["date_dim"].where(in_range).select("d_date_sk").collect()})
+    ledger = marts.transactions(_DateKeyedSources(src, keys), capped=False)
+    rebuilt = ledger.where(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
+    days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
+    table.commit([("", dict.fromkeys(days) | table.write(marts.by_date(rebuilt), date_part()))])
+    return table.read(ledger.schema, days)
 
 
 class _DateKeyedSources:

@@ -14,14 +14,15 @@ from martlet.sources.tables import Sources
 
 CHANNELS = ("store", "catalog", "web")
 
-# Raw column per channel for each common sales field (None: the channel has none).
+# Raw column per channel for each common sales field (None: the channel has none). An outlet is a
+# store, a catalog page or a web site.
 SALES_FIELDS: dict[str, dict[str, str | None]] = {
     "store": {
         "item_sk": "ss_item_sk", "number": "ss_ticket_number", "buyer_sk": "ss_customer_sk",
         "ship_customer_sk": None, "sold_date_sk": "ss_sold_date_sk", "ship_date_sk": None,
         "quantity": "ss_quantity", "sales_price": "ss_sales_price", "ext_sales_price": "ss_ext_sales_price",
         "promo_sk": "ss_promo_sk", "store_sk": "ss_store_sk", "warehouse_sk": None, "ship_mode_sk": None,
-        "net_profit": "ss_net_profit", "loaded_at": "loaded_at",
+        "net_profit": "ss_net_profit", "outlet_sk": "ss_store_sk", "loaded_at": "loaded_at",
     },
     "catalog": {
         "item_sk": "cs_item_sk", "number": "cs_order_number", "buyer_sk": "cs_bill_customer_sk",
@@ -29,7 +30,7 @@ SALES_FIELDS: dict[str, dict[str, str | None]] = {
         "ship_date_sk": "cs_ship_date_sk", "quantity": "cs_quantity", "sales_price": "cs_sales_price",
         "ext_sales_price": "cs_ext_sales_price", "promo_sk": "cs_promo_sk", "store_sk": None,
         "warehouse_sk": "cs_warehouse_sk", "ship_mode_sk": "cs_ship_mode_sk", "net_profit": "cs_net_profit",
-        "loaded_at": "loaded_at",
+        "outlet_sk": "cs_catalog_page_sk", "loaded_at": "loaded_at",
     },
     "web": {
         "item_sk": "ws_item_sk", "number": "ws_order_number", "buyer_sk": "ws_bill_customer_sk",
@@ -37,7 +38,7 @@ SALES_FIELDS: dict[str, dict[str, str | None]] = {
         "ship_date_sk": "ws_ship_date_sk", "quantity": "ws_quantity", "sales_price": "ws_sales_price",
         "ext_sales_price": "ws_ext_sales_price", "promo_sk": "ws_promo_sk", "store_sk": None,
         "warehouse_sk": "ws_warehouse_sk", "ship_mode_sk": "ws_ship_mode_sk", "net_profit": "ws_net_profit",
-        "loaded_at": "loaded_at",
+        "outlet_sk": "ws_web_site_sk", "loaded_at": "loaded_at",
     },
 }
 
@@ -45,7 +46,7 @@ SALES_TYPES = {
     "item_sk": "bigint", "number": "bigint", "buyer_sk": "bigint", "ship_customer_sk": "bigint",
     "sold_date_sk": "bigint", "ship_date_sk": "bigint", "quantity": "int", "sales_price": "decimal(7,2)",
     "ext_sales_price": "decimal(7,2)", "promo_sk": "bigint", "store_sk": "bigint", "warehouse_sk": "bigint",
-    "ship_mode_sk": "bigint", "net_profit": "decimal(7,2)", "loaded_at": "timestamp",
+    "ship_mode_sk": "bigint", "net_profit": "decimal(7,2)", "outlet_sk": "bigint", "loaded_at": "timestamp",
 }
 
 # Raw column per channel for each common returns field. The buyer of a return
@@ -56,26 +57,27 @@ RETURNS_FIELDS: dict[str, dict[str, str | None]] = {
         "item_sk": "sr_item_sk", "number": "sr_ticket_number", "customer_sk": "sr_customer_sk",
         "refunded_customer_sk": "sr_customer_sk", "return_date_sk": "sr_returned_date_sk",
         "return_quantity": "sr_return_quantity", "amount": "sr_return_amt", "net_loss": "sr_net_loss",
-        "reason_sk": "sr_reason_sk", "store_sk": "sr_store_sk", "loaded_at": "loaded_at",
+        "reason_sk": "sr_reason_sk", "store_sk": "sr_store_sk", "outlet_sk": "sr_store_sk", "loaded_at": "loaded_at",
     },
     "catalog": {
         "item_sk": "cr_item_sk", "number": "cr_order_number", "customer_sk": "cr_returning_customer_sk",
         "refunded_customer_sk": "cr_refunded_customer_sk", "return_date_sk": "cr_returned_date_sk",
         "return_quantity": "cr_return_quantity", "amount": "cr_return_amount", "net_loss": "cr_net_loss",
-        "reason_sk": "cr_reason_sk", "store_sk": None, "loaded_at": "loaded_at",
+        "reason_sk": "cr_reason_sk", "store_sk": None, "outlet_sk": "cr_catalog_page_sk", "loaded_at": "loaded_at",
     },
     "web": {
         "item_sk": "wr_item_sk", "number": "wr_order_number", "customer_sk": "wr_returning_customer_sk",
         "refunded_customer_sk": "wr_refunded_customer_sk", "return_date_sk": "wr_returned_date_sk",
         "return_quantity": "wr_return_quantity", "amount": "wr_return_amt", "net_loss": "wr_net_loss",
-        "reason_sk": "wr_reason_sk", "store_sk": None, "loaded_at": "loaded_at",
+        "reason_sk": "wr_reason_sk", "store_sk": None, "outlet_sk": None, "loaded_at": "loaded_at",
     },
 }
 
 RETURNS_TYPES = {
     "item_sk": "bigint", "number": "bigint", "customer_sk": "bigint", "refunded_customer_sk": "bigint",
     "return_date_sk": "bigint", "return_quantity": "int", "amount": "decimal(7,2)",
-    "net_loss": "decimal(7,2)", "reason_sk": "bigint", "store_sk": "bigint", "loaded_at": "timestamp",
+    "net_loss": "decimal(7,2)", "reason_sk": "bigint", "store_sk": "bigint", "outlet_sk": "bigint",
+    "loaded_at": "timestamp",
 }
 
 SALES_TABLE = {"store": "store_sales", "catalog": "catalog_sales", "web": "web_sales"}

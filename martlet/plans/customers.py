@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.ranking import add_positions, ntile_score
 from martlet.plans.channels import returns_lines, sales_lines
-from martlet.plans.reports import with_date, zero
+from martlet.plans.reports import item_category, with_date, zero
 from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
 
@@ -139,3 +139,53 @@ def customer_cohort_retention(src: Sources) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("active_customers"))
     return per_month.join(sizes, "cohort_month").select("cohort_month", "months_since", "active_customers",
                                                         "cohort_size")
+
+
+# --- profile ---------------------------------------------------------------------------
+
+def _most_frequent(counted: DataFrame, value: str, ties: str, name: str) -> DataFrame:
+    """Per buyer the ``value`` with the largest ``n``; of equal ones that with the smallest ``ties``.
+
+    Counts are made per buyer and value first, so a buyer with very many lines
+    reaches this step with one row for each value.
+    """
+    best = counted.groupBy("buyer_sk").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col(ties).alias("t"),
+                                                          F.col(value).alias("v"))).alias("best"))
+    return best.select("buyer_sk", F.col("best.v").alias(name))
+
+
+def customer_360(src: Sources) -> DataFrame:
+    """Every customer: names, the channel, store and category they mostly buy in, spend and last purchase."""
+    columns = src["customers"].columns
+    people = src["customers"].groupBy("customer_sk").agg(F.min(F.struct(*columns)).alias("c")).select("c.*")
+
+    rank = F.when(F.col("channel") == "store", 0).when(F.col("channel") == "catalog", 1).otherwise(2)
+    lines = with_date(sales_lines(src, ["buyer_sk", "sold_date_sk", "ext_sales_price"]).where("buyer_sk is not null"), src, "sold_date_sk",
+                      keep_unknown=True)
+    by_channel = lines.groupBy("buyer_sk", "channel").agg(
+        F.count(F.lit(1)).alias("n"), F.max("date").alias("last"),
+        F.sum("ext_sales_price").alias("spend"),
+    ).withColumn("rank", rank)
+    totals = by_channel.groupBy("buyer_sk").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "rank", "channel")).getField("channel").alias("main_channel"),
+        F.max("last").alias("last_purchase"), F.sum("spend").alias("spend"),
+    )
+
+    tickets = src["store_sales"].where("ss_customer_sk is not null and ss_store_sk is not null").select(
+        F.col("ss_customer_sk").alias("buyer_sk"), F.col("ss_store_sk").alias("store_sk"), "ss_ticket_number"
+    ).distinct()
+    home = _most_frequent(tickets.groupBy("buyer_sk", "store_sk").agg(F.count(F.lit(1)).alias("n")), "store_sk",
+                          "store_sk", "home_store_sk")
+    stores = src["stores"].select(F.col("store_sk").alias("home_store_sk"), F.col("store_name").alias("home_store_name"))
+
+    # Lines are counted per item before the items' categories are looked up.
+    per_item = sales_lines(src, ["buyer_sk", "item_sk"]).where("buyer_sk is not null").groupBy("buyer_sk", "item_sk").agg(F.count(F.lit(1)).alias("n"))
+    in_category = per_item.join(item_category(src), F.col("item_sk") == F.col("item_key"))
+    favourite = _most_frequent(in_category.groupBy("buyer_sk", "category").agg(F.sum("n").alias("n")), "category",
+                               "category", "favourite_category")
+
+    facts = totals.join(home, "buyer_sk", "left").join(favourite, "buyer_sk", "left").join(stores, "home_store_sk", "left")
+    return people.join(facts, F.col("customer_sk") == F.col("buyer_sk"), "left").select(
+        *columns, "main_channel", "home_store_sk", "home_store_name", "favourite_category", "last_purchase",
+        F.coalesce("spend", F.lit(0)).cast("decimal(17,2)").alias("spend"),
+    )

@@ -14,6 +14,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators.timeline import as_of, disjoint_periods
+from martlet.plans.channels import sales_lines
+from martlet.plans.reports import with_date, zero
 from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
 
@@ -103,3 +106,27 @@ def heavy_items(src: Sources, share: float = 0.005) -> DataFrame:
     total = ss.count()
     counts = ss.groupBy(F.col("ss_item_sk").alias("item_sk")).agg(F.count(F.lit(1)).alias("lines"))
     return counts.where(F.col("lines") >= F.lit(total * share))
+
+
+# --- product versions ------------------------------------------------------------------
+
+def sales_by_valid_item_version(src: Sources) -> DataFrame:
+    """Lines and revenue per recorded item and the version of its product that was valid on the sold date.
+
+    Lines are summed per item and day before they meet the versions, so that
+    the busiest product has no more than a row for each day and version.
+    """
+    lines = with_date(sales_lines(src, ["item_sk", "sold_date_sk", "ext_sales_price"]), src, "sold_date_sk")
+    daily = lines.groupBy("item_sk", "date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("ext_sales_price", zero())).alias("revenue")
+    )
+    item = src["item"]
+    products = item.select(F.col("i_item_sk").alias("item_sk"), F.col("i_item_id").alias("item_id"))
+    versions = disjoint_periods(item, "i_item_id", "i_rec_start_date", "i_rec_end_date", "i_item_sk").select(
+        F.col("i_item_id").alias("item_id"), F.col("i_rec_start_date").alias("valid_from"),
+        F.col("i_item_sk").alias("valid_item_sk"),
+    )
+    valid = as_of(daily.join(products, "item_sk"), versions, "item_id", "date", "valid_from", "valid_item_sk")
+    return valid.groupBy("item_sk", "valid_item_sk", "item_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(17,2)").alias("revenue")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from martlet.functions.keys import instant
 from martlet.sources.schemas import LOADED_AT, declared_schema
+from martlet.sources.tables import Sources
 
 # --- key tests -----------------------------------------------------------------
 
@@ -161,11 +163,14 @@ def orphan_keys(
 
 # --- schema conformance -----------------------------------------------------------
 
-def schema_conformance(spark: SparkSession, found: Sequence[tuple[str, T.StructType]]) -> DataFrame:
-    """Compare found schemas with the declared ones, column by column (names exact).
+CONFORMANCE_SCHEMA = "table_name string, column_name string, expected_type string, found_type string, status string"
+
+
+def conformance_rows(found: Sequence[tuple[str, T.StructType]]) -> list[tuple]:
+    """Each column of the found and the declared schemas with its types and status (names exact).
 
     Status is 'ok', 'missing' (declared, not found), 'extra' (found, not
-    declared) or 'type_mismatch'. This reads only schemas, never rows.
+    declared) or 'type_mismatch'.
     """
     rows = []
     for table, schema in found:
@@ -178,20 +183,35 @@ def schema_conformance(spark: SparkSession, found: Sequence[tuple[str, T.StructT
         for name, got in have.items():
             if name not in declared:
                 rows.append((table, name, None, got, "extra"))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, expected_type string, found_type string, status string"
-    )
+    return rows
+
+
+def schema_conformance(spark: SparkSession, found: Sequence[tuple[str, T.StructType]]) -> DataFrame:
+    """``conformance_rows`` as a relation. This reads only schemas, never rows."""
+    return spark.createDataFrame(conformance_rows(found), CONFORMANCE_SCHEMA)
 
 
 class ConformanceError(ValueError):
     """A raw table lacks a declared column or delivers it with another type."""
 
 
-def require_conformance(report_rows: Sequence) -> None:
-    bad = [r for r in report_rows if r["status"] in ("missing", "type_mismatch")]
+def require_conformance(found: Sequence[tuple[str, T.StructType]]) -> None:
+    """Stop, naming every declared column that is missing or has another type."""
+    bad = [f"{table}.{column} ({status})" for table, column, _, _, status in conformance_rows(found)
+           if status in ("missing", "type_mismatch")]
     if bad:
-        details = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['status']})" for r in bad)
-        raise ConformanceError(f"{len(bad)} columns do not conform: {details}")
+        raise ConformanceError(f"{len(bad)} source columns do not conform: {', '.join(bad)}")
+
+
+def checked_sources(spark: SparkSession, base: str, tables: Sequence[str]) -> Sources:
+    """The raw tables under ``base``, for a build that reads ``tables``: stops before anything is built if one lacks a column.
+
+    Without this a missing column would read as nulls.
+    """
+    src = Sources(spark, base)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        require_conformance(list(zip(tables, pool.map(lambda t: src.raw(t).schema, tables))))
+    return src
 
 
 # --- store sales quarantine ---------------------------------------------------------

@@ -303,3 +303,92 @@ def orphan_returns(src: Sources) -> DataFrame:
     return r.join(sold, ["channel", "item_sk", "number"], "left_anti").select(
         "channel", "item_sk", "number", "return_date_sk", "amount", "loaded_at"
     )
+
+
+# --- outlets, reasons and net revenue --------------------------------------------------------
+
+def outlet_profit_report(src: Sources) -> DataFrame:
+    """Sales, returns and profit per outlet (store, catalog page, web site), per channel and overall.
+
+    Rows are summed per outlet key first; pages and sites are looked up on
+    those sums. A web return belongs to the site that sold its line.
+    """
+    money = ["sales", "returns", "profit"]
+    sold = sales_lines(src, ["outlet_sk", "ext_sales_price", "net_profit"]).select(
+        "channel", "outlet_sk", F.col("ext_sales_price").alias("sales"), zero().alias("returns"),
+        F.col("net_profit").alias("profit"),
+    )
+    back = returns_lines(src, ["item_sk", "number", "outlet_sk", "amount", "net_loss"])
+    web = back.where("channel = 'web'").drop("outlet_sk")
+    # Only the few sold lines that came back are grouped.
+    sites = src["web_sales"].where("ws_web_site_sk is not null").select(
+        F.col("ws_item_sk").alias("item_sk"), F.col("ws_order_number").alias("number"), "ws_web_site_sk"
+    ).join(web.select("item_sk", "number").distinct(), ["item_sk", "number"], "left_semi").groupBy("item_sk", "number").agg(
+        F.min("ws_web_site_sk").alias("outlet_sk"))
+    back = back.where("channel != 'web'").unionByName(web.join(sites, ["item_sk", "number"], "left"))
+    back = back.select("channel", "outlet_sk", zero().alias("sales"), F.col("amount").alias("returns"),
+                       (-F.col("net_loss")).alias("profit"))
+    keyed = sold.unionAll(back).groupBy("channel", "outlet_sk").agg(*[F.sum(F.coalesce(c, zero())).alias(c) for c in money])
+    names = src["catalog_page"].select(
+        F.lit("catalog").alias("channel"), F.col("cp_catalog_page_sk").alias("outlet_sk"),
+        F.col("cp_catalog_page_id").alias("name"),
+    ).unionAll(src["web_site"].select(F.lit("web"), "web_site_sk", "web_site_id"))
+    outlet = F.when(F.col("channel") == "store", F.col("outlet_sk").cast("string")).otherwise(F.col("name"))
+    named = keyed.join(names, ["channel", "outlet_sk"], "left").withColumn("outlet", outlet)
+    rolled = named.rollup("channel", "outlet").agg(F.grouping_id().alias("__gid"), *[F.sum(c).alias(c) for c in money])
+    level = F.when(F.col("__gid") == 0, 2).when(F.col("__gid") == 1, 1).otherwise(0)
+    return rolled.select(level.alias("level"), "channel", "outlet", F.col("sales").cast("decimal(17,2)").alias("sales"),
+                         F.col("returns").cast("decimal(17,2)").alias("returns"),
+                         F.col("profit").cast("decimal(18,2)").alias("profit"))
+
+
+def returns_reason_mix(src: Sources) -> DataFrame:
+    """Each return reason's share of the return amount per month and channel."""
+    lines = with_date(returns_lines(src, ["reason_sk", "return_date_sk", "amount"]), src, "return_date_sk")
+    mix = lines.groupBy(_month().alias("month"), "channel", "reason_sk").agg(
+        F.count(F.lit(1)).alias("returns"), F.sum(F.coalesce("amount", zero())).alias("amount")
+    )
+    total = F.sum("amount").over(Window.partitionBy("month", "channel"))
+    reasons = src["reason"].select(F.col("r_reason_sk").alias("reason_sk"), F.col("r_reason_desc").alias("reason_desc"))
+    shared = mix.withColumn("share", F.when(total != 0, F.col("amount").cast("double") / total.cast("double")))
+    return shared.join(reasons, "reason_sk", "left").select(
+        "month", "channel", "reason_sk", "reason_desc", "returns", F.col("amount").cast("decimal(17,2)").alias("amount"), "share")
+
+
+def ledger_net_by_item_month(src: Sources) -> DataFrame:
+    """Gross sales, refunds and net revenue per item and month (a null or unknown date is a null month)."""
+    sold = sales_lines(src, ["item_sk", "sold_date_sk", "ext_sales_price"]).select(
+        "item_sk", F.col("sold_date_sk").alias("date_key"), F.col("ext_sales_price").alias("gross"), zero().alias("refunded"))
+    back = returns_lines(src, ["item_sk", "return_date_sk", "amount"]).select(
+        "item_sk", F.col("return_date_sk").alias("date_key"), zero().alias("gross"), F.col("amount").alias("refunded"))
+    lines = with_date(sold.unionAll(back), src, "date_key", keep_unknown=True)
+    sums = lines.groupBy("item_sk", _month().alias("month")).agg(
+        *[F.sum(F.coalesce(c, zero())).cast("decimal(17,2)").alias(c) for c in ("gross", "refunded")])
+    return sums.withColumn("net", F.col("gross") - F.col("refunded"))
+
+
+# --- ledger against its sources -----------------------------------------------------------------
+
+def ledger_reconciliation(src: Sources, ledger: DataFrame) -> DataFrame:
+    """Rows and amounts per transaction type and date, in the raw facts and in ``ledger``.
+
+    Both sides are summed on their own and stacked, so a date or type that only
+    one of them has appears as well, and null dates need no join.
+    """
+    sold = sales_lines(src, ["sold_date_sk", "sales_price"]).select(
+        F.concat("channel", F.lit("_sale")).alias("transaction_type"), F.col("sold_date_sk").alias("date_key"),
+        F.col("sales_price").alias("amount"))
+    back = returns_lines(src, ["return_date_sk", "amount"]).select(
+        F.concat("channel", F.lit("_return")), "return_date_sk", -F.col("amount"))
+    dated = with_date(sold.unionAll(back), src, "date_key", "transaction_date", keep_unknown=True)
+    sides = None
+    for side, rows, amount in (("source", dated, "amount"), ("ledger", ledger, "transaction_amount")):
+        sums = rows.groupBy("transaction_type", "transaction_date").agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), F.sum(amount).alias(f"{side}_amount"))
+        sides = sums if sides is None else sides.unionByName(sums, allowMissingColumns=True)
+    total = lambda c, t: F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
+    both = sides.groupBy("transaction_type", "transaction_date").agg(
+        total("source_rows", "bigint"), total("ledger_rows", "bigint"), total("source_amount", "decimal(17,2)"),
+        total("ledger_amount", "decimal(17,2)"))
+    agree = (F.col("source_rows") == F.col("ledger_rows")) & (F.col("source_amount") == F.col("ledger_amount"))
+    return both.withColumn("status", F.when(agree, "ok").otherwise("differs"))

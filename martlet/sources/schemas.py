@@ -126,6 +126,7 @@ RAW_DDL: dict[str, str] = {
         "web_county string, web_state string, web_zip string, web_country string, "
         "web_gmt_offset decimal(5,2), web_tax_percentage decimal(5,2)"
     ),
+    "reason": "r_reason_sk bigint, r_reason_id string, r_reason_desc string",
     # Upstream tables built by another system; only these columns are relied on.
     "customers": (
         "customer_sk bigint, first_name string, last_name string, is_preferred_customer boolean, gender string"

@@ -1,4 +1,4 @@
-"""Stored tables on plain Parquet: full rebuilds, partition overwrites and versioned histories.
+"""Stored tables on plain Parquet: full rebuilds and versioned histories.
 
 Plain Parquet has no transactions, so a table that is both read and rewritten
 (a history, a merged ledger) is kept as a series of immutable versions. Each
@@ -68,16 +68,6 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None if there is nothing at all; a table that cannot be read is an error."""
     try:

@@ -27,10 +27,17 @@ JOBS = {
     "item_current_version": reports.item_current_version,
     "promotion_lift": reports.promotion_lift,
     "weekday_sales_pivot": reports.weekday_sales_pivot,
+    "sales_by_valid_item_version": reports.sales_by_valid_item_version,
+    "stock_reconciliation": reports.stock_reconciliation,
+    "customer_360": reports.customer_360,
+    "outlet_profit_report": reports.outlet_profit_report,
+    "returns_reason_mix": reports.returns_reason_mix,
+    "ledger_net_by_item_month": reports.ledger_net_by_item_month,
 }
 
 TABLES = ("store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns",
-          "inventory", "customers", "stores", "date_dim", "item", "promotion")
+          "inventory", "customers", "stores", "date_dim", "item", "promotion",
+          "reason", "catalog_page", "web_site")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
