@@ -1,9 +1,11 @@
 """Benchmark items inside training documents, with some words changed.
 
-Every stretch of a document that is as long as an item is a window. Near the end of
-a document, windows may run past it by as many words as an item may lose. A window with
-too few pairs or triples of words that occur in an item of its length is passed
-over; no match is lost by it, as an edit costs an item two pairs and three triples
+Long items are searched for in parts of about PART_WORDS words: if no more than a
+fifth of an item's words changed, the same holds for one of its parts at least.
+Every stretch of a document that is as long as a part is a window. Near the end of
+a document, windows may run past it by as many words as a part may lose. A window with
+too few pairs or triples of words that occur in a part of its length is passed
+over; no match is lost by it, as an edit costs a part two pairs and three triples
 at most.
 The others go through random walks that repeat some words: two texts at a small
 edit distance then agree at most positions of their walks. Words sampled from
@@ -15,6 +17,7 @@ Words are runs of letters without case, so punctuation and layout don't count.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -29,20 +32,23 @@ from martlet.llm.textarrays import hash_runs, letters, mix, runs, slices, text_b
 
 #: Items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
-#: Independent walks, samples from each, and positions in a sample. With a fifth of the words changed, a window still meets its item in some sample with a probability over 0.99.
+#: Walks of two texts drift apart with every word that is inserted or removed, so parts are kept short.
+PART_WORDS = 20
+#: Independent walks, samples from each, and positions in a sample. With a fifth of the words changed, a window still meets its part in some sample with a probability over 0.99.
 WALKS, SAMPLES, POSITIONS = 4, 10, 3
 _RUN_BITS = 20
 #: Bytes of text searched at once. The windows of a byte take dozens of bytes.
-SLICE = 1 << 20
+SLICE = 2 << 20
 
 
 @dataclass
 class ItemIndex:
-    """Items of one pass: their words, the keys of their samples by length, which words are peculiar to some items, and how many of these a window of each length needs."""
+    """Items of one pass: their ids and words, their parts (item, first word), the keys of the parts' samples by length, and which runs of words occur in parts of some length."""
 
     tolerance: float
     ids: list[int] = field(default_factory=list)
     words: list[np.ndarray] = field(default_factory=list)
+    parts: list[tuple[int, int]] = field(default_factory=list)
     keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     runs: dict[int, np.ndarray] = field(default_factory=lambda: {n: np.zeros(1 << _RUN_BITS, np.uint64) for n in (2, 3)})
 
@@ -101,17 +107,23 @@ def index_items(ids: list[int], texts: list[str | None], tolerance: float) -> It
     hashes, _, _, bounds = _text_words(pa.array(texts, pa.string()))
     by_length = defaultdict(list)
     for i, a, b in zip(ids, bounds[:-1].tolist(), bounds[1:].tolist()):
-        if b > a:
-            by_length[b - a].append(len(index.ids))
-            index.ids.append(i)
-            index.words.append(hashes[a:b])
-    for words in index.words:
-        for n, known in index.runs.items():
-            known[_runs_of(words, n)] |= _length_bit(len(words))
+        if b == a:
+            continue
+        n = max(1, (b - a + PART_WORDS // 2) // PART_WORDS)
+        cuts = [a + (b - a) * k // n for k in range(n + 1)]
+        for low, high in zip(cuts, cuts[1:]):
+            by_length[high - low].append((len(index.parts), hashes[low:high]))
+            index.parts.append((len(index.ids), low - a))
+        index.ids.append(i)
+        index.words.append(hashes[a:b])
     for length, own in by_length.items():
-        keys = sample_keys(np.stack([index.words[i] for i in own])).ravel()
+        numbers, words = zip(*own)
+        for n, known in index.runs.items():
+            for part in words:
+                known[_runs_of(part, n)] |= _length_bit(length)
+        keys = sample_keys(np.stack(words)).ravel()
         order = np.argsort(keys, kind="stable")
-        index.keys[length] = keys[order], np.repeat(own, WALKS * SAMPLES)[order]
+        index.keys[length] = keys[order], np.repeat(numbers, WALKS * SAMPLES)[order]
     return index
 
 
@@ -131,7 +143,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 def find_in_texts(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int, int, int]]:
-    """Matches (row, item, first byte, end byte, edits) in whole texts. Of windows that begin within a few words of each other, the best match counts."""
+    """Matches (row, item, first byte, end byte, edits) in whole texts. Of matches of an item that overlap, the best one counts."""
     hashes, starts, ends, bounds = _text_words(texts)
     if not len(hashes):
         return []
@@ -140,7 +152,7 @@ def find_in_texts(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int
     summed = lambda values: np.concatenate([[0], np.cumsum(values != 0, dtype=np.int32)])
     known = {n: summed(b) for n, b in bits.items()}
     found: dict[tuple[int, int], list[int]] = defaultdict(list)
-    for length, (keys, items) in index.keys.items():
+    for length, (keys, parts) in index.keys.items():
         n = max(0, len(hashes) - length + 1)
         at = np.arange(n)
         # These run past the end of their text, by no more words than an item may lose. The walk reads 0 there.
@@ -172,20 +184,29 @@ def find_in_texts(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int
             first, last = np.searchsorted(keys, own.ravel(), "left"), np.searchsorted(keys, own.ravel(), "right")
             hit = np.flatnonzero(last > first)
             count = (last - first)[hit]
-            item = items[np.repeat(first[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            part = parts[np.repeat(first[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())]
             window = np.repeat(some[hit // own.shape[1]], count)
-            for w, i in np.unique(np.stack([window, item], 1), axis=0).tolist():
-                found[int(text_of_word[w]), i].append(w)
+            for w, p in np.unique(np.stack([window, part], 1), axis=0).tolist():
+                i, offset = index.parts[p]
+                found[int(text_of_word[w]), i].append(w - offset)  # where the item would begin
     out = []
     for (row, i), windows in sorted(found.items()):
         length, most = len(index.words[i]), index.edits(len(index.words[i]))
-        windows = np.sort(windows)
+        windows = np.unique(windows)
         cuts = np.flatnonzero(np.diff(windows) > most) + 1
+        places = []
         for near in np.split(windows, cuts):
             low, high = max(int(bounds[row]), int(near[0]) - most), min(int(bounds[row + 1]), int(near[-1]) + length + most)
-            edits, first, last = align(index.words[i], hashes[low:high])
-            if edits <= most and last > first:
-                out.append((row, i, int(starts[low + first]), int(ends[low + last - 1]), edits))
+            if high > low:
+                edits, first, last = align(index.words[i], hashes[low:high])
+                if edits <= most and last > first:
+                    places.append((edits, low + first, low + last))
+        taken: list[tuple[int, int]] = []
+        for edits, first, last in sorted(places):
+            at = bisect(taken, (first, last))
+            if (at == 0 or taken[at - 1][1] <= first) and (at == len(taken) or taken[at][0] >= last):
+                taken.insert(at, (first, last))
+                out.append((row, i, int(starts[first]), int(ends[last - 1]), edits))
     return out
 
 
