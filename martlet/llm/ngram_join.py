@@ -187,8 +187,8 @@ def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     repeated = passed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     agreed = passed.join(repeated.select("key"), "key").withColumn("agreed", F.expr("count(*) over (partition by doc_id, key & 63)"))
     shared = checkpointed(agreed.where("agreed >= least").select("key", "doc_id"))
-    whole = shared.groupBy("key").agg(F.count("*").alias("members"), F.expr("sum(xxhash64(doc_id) >> 20)").alias("name"), F.min("doc_id").alias("leader"))
-    single = whole.groupBy("members", "name", F.expr("key & 63")).agg(F.min("key").alias("key"), F.min("leader").alias("leader")).where("members > 1")
+    whole = shared.groupBy("key").agg(F.count("*").alias("members"), *[F.expr(f"sum(xxhash64(doc_id, {i}) >> 20)").alias(f"name{i}") for i in (1, 2)], F.min("doc_id").alias("leader"))
+    single = whole.groupBy("members", "name1", "name2", F.expr("key & 63")).agg(F.min("key").alias("key"), F.min("leader").alias("leader")).where("members > 1")
     groups = shared.join(single.select("key", "members", "leader"), "key")
     nearest = checkpointed(groups.withColumn("leader", F.expr("min(leader) over (partition by doc_id)")))
     return nearest.drop("leader").join(nearest.groupBy("key").agg(F.min("leader").alias("leader")), "key")
