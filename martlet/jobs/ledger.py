@@ -96,8 +96,23 @@ def stage_promotion(spark: SparkSession, base: str) -> DataFrame:
     return _stage_job(spark, base, "promotion")
 
 
+def stage_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """The warehouse dimension under short names."""
+    return _stage_job(spark, base, "warehouse")
+
+
+def stage_catalog_page(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog page dimension under short names."""
+    return _stage_job(spark, base, "catalog_page")
+
+
+def stage_web_site(spark: SparkSession, base: str) -> DataFrame:
+    """The web site dimension; its columns keep their names."""
+    return _stage_job(spark, base, "web_site")
+
+
 def stage_dimension_at(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stage a dimension delivered at ``path`` (warehouse, catalog_page, web_page, web_site)."""
+    """Stage a dimension delivered at ``path``, outside the folder of the other tables."""
     raw = spark.read.schema(declared_schema(table)).parquet(path)
     return publish_view(stage(raw, table), f"stage_{table}")
 

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def short_name(column: str, prefix: str | None, overrides: Mapping[str, str] | None = None) -> str:
     """The staged name of ``column``: an override, else the name without ``prefix``."""
@@ -17,17 +14,6 @@ def short_name(column: str, prefix: str | None, overrides: Mapping[str, str] | N
     return column
 
 
-def strip_prefix(
-    columns: Iterable[str],
-    prefix: str | None,
-    overrides: Mapping[str, str] | None = None,
-    drop: Iterable[str] = (),
-) -> list[Column]:
-    """Select expressions renaming ``columns`` in order, leaving out ``drop``."""
-    dropped = set(drop)
-    return [F.col(c).alias(short_name(c, prefix, overrides)) for c in columns if c not in dropped]
-
-
 def renamed(
     columns: Iterable[str],
     prefix: str | None,

@@ -8,7 +8,6 @@ every row.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from functools import reduce
 
 from pyspark.ml import Pipeline
@@ -60,7 +59,7 @@ def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11) -> DataFr
 
     Spark ML's k-means|| picks the starting centres; the rounds then assign
     each customer to its nearest centre and move each centre to its members'
-    mean until no centre moves, so every customer is nearest its own centre.
+    mean until no customer changes segment, so every customer is nearest its own centre.
     A segment left empty is re-seeded with the customer farthest from its
     centre. Each round is one aggregation; only the k centres reach the driver.
     """
@@ -87,10 +86,10 @@ def customer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11) -> DataFr
             empty = min(set(range(k)) - set(means))
             means[empty] = tuple(far[c] for c in SEGMENT_FEATURES)
         new = [means.get(i, centres[i]) for i in range(k)]
-        if all(math.isclose(a, b, rel_tol=0.0, abs_tol=1e-12) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)):
-            centres = new
-            break
+        settled = new == centres or feats.where(_nearest(centres) != _nearest(new)).isEmpty()
         centres = new
+        if settled:
+            break
     final = feats.withColumn("segment", _nearest(centres))
     return final.select(
         "customer_sk", F.col("segment").cast("int").alias("segment"),

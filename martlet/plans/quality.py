@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.keys import instant
+from martlet.functions.keys import instant, row_hash
 from martlet.sources.schemas import LOADED_AT, declared_schema
 from martlet.sources.tables import Sources
 
@@ -238,8 +238,11 @@ def label_store_sales(store_sales: DataFrame, date_dim: DataFrame) -> DataFrame:
 # --- repeated deliveries --------------------------------------------------------------
 
 def delivery_repeats(table: str, df: DataFrame, natural_key: Sequence[str], loaded_at: str = LOADED_AT) -> DataFrame:
-    """One row: total rows, distinct rows, keys on several rows, keys at several load times."""
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """One row: total rows, distinct rows, keys on several rows, keys at several load times.
+
+    Rows are told apart by a hash, so that only keys and hashes are shuffled.
+    """
+    exact = df.groupBy(*natural_key, loaded_at, row_hash(df.columns).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     per_key = exact.groupBy(*natural_key).agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("d"),

@@ -230,11 +230,13 @@ def top_items_by_category(src: Sources, top: int = 10) -> DataFrame:
 def category_year_over_year(src: Sources) -> DataFrame:
     """Yearly revenue per category next to the previous year's, with growth."""
     lines = with_date(sales_lines(src, ["item_sk", "sold_date_sk", "ext_sales_price"]), src, "sold_date_sk")
-    cats = item_category(src)
-    joined = lines.join(cats, lines["item_sk"] == cats["item_key"], "inner")
-    yearly = joined.groupBy("category", F.year("date").alias("year")).agg(
+    # Lines are summed per item and year before they meet the items.
+    per_item = lines.groupBy("item_sk", F.year("date").alias("year")).agg(
         F.sum(F.coalesce("ext_sales_price", zero())).alias("revenue")
     )
+    cats = item_category(src)
+    joined = per_item.join(cats, per_item["item_sk"] == cats["item_key"], "inner")
+    yearly = joined.groupBy("category", "year").agg(F.sum("revenue").cast("decimal(17,2)").alias("revenue"))
     prior = yearly.select(
         F.col("category").alias("p_category"), (F.col("year") + 1).alias("p_year"),
         F.col("revenue").alias("prior_revenue"),
@@ -271,11 +273,14 @@ def return_rate_by_item(src: Sources) -> DataFrame:
 
 # --- returns against sales -------------------------------------------------------------------
 
-def _sold_lines(src: Sources) -> DataFrame:
-    """One row per channel, item and number sold: largest quantity, earliest known sold date."""
-    return sales_lines(src, ["item_sk", "number", "quantity", "sold_date_sk"]).groupBy(
-        "channel", "item_sk", "number"
-    ).agg(F.max("quantity").alias("sold_quantity"), F.min("sold_date_sk").alias("sold_date_sk"))
+def _sold_lines(src: Sources, returned: DataFrame) -> DataFrame:
+    """One row per channel, item and number sold that ``returned`` names: largest quantity, earliest known sold date.
+
+    Few lines come back, so the others are dropped before any grouping.
+    """
+    key = ["channel", "item_sk", "number"]
+    sold = sales_lines(src, ["item_sk", "number", "quantity", "sold_date_sk"])
+    return sold.join(returned.select(key).distinct(), key, "left_semi").groupBy(*key).agg(F.max("quantity").alias("sold_quantity"), F.min("sold_date_sk").alias("sold_date_sk"))
 
 
 def sales_returns_matched(src: Sources) -> DataFrame:
@@ -285,7 +290,7 @@ def sales_returns_matched(src: Sources) -> DataFrame:
     never multiply a return.
     """
     r = returns_lines(src, ["item_sk", "number", "return_quantity", "return_date_sk"])
-    joined = r.join(_sold_lines(src), ["channel", "item_sk", "number"], "inner")
+    joined = r.join(_sold_lines(src, r), ["channel", "item_sk", "number"], "inner")
     valid = (
         F.col("return_date_sk").isNotNull() & F.col("sold_date_sk").isNotNull()
         & (F.col("return_date_sk") >= 0) & (F.col("sold_date_sk") >= 0)
