@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.jobs.ledger import ledger_sources
-from martlet.plans import builds, history, inventory, marts, quality
+from martlet.plans import builds, history, inventory, marts, privacy, quality
 from martlet.plans.quality import checked_sources
 from martlet.plans.staging import stage
 from martlet.sources.parts import PartedTable, merge_latest
@@ -105,6 +105,24 @@ def inventory_level_history(spark: SparkSession, base: str, location: str | None
     return inventory.stock_history(table)
 
 
+def inactive_customer_purge(spark: SparkSession, base: str, as_of: dt.date | None = None, location: str | None = None) -> DataFrame:
+    """The stored ledger without the personal data of customers who have been inactive for two years.
+
+    The corrected ledger and the customers are stored below ``location`` first,
+    unless an earlier run has left them there. Both are purged.
+    """
+    root = location or new_location(spark, "purged")
+    src = ledger_sources(spark, base)
+    rows, people = marts.transactions(src, capped=False, corrected=True), src["customers"]
+    ledger, customers = PartedTable(spark, f"{root}/ledger"), PartedTable(spark, f"{root}/customers")
+    if ledger.latest() is None:
+        ledger.commit([("", ledger.write(marts.by_date(rows), privacy.month_part()))])
+    if customers.latest() is None:
+        customers.commit([("", customers.write(people, F.lit("all")))])
+    privacy.purge_inactive(ledger, rows.schema, customers, people.schema, as_of)
+    return ledger.read(rows.schema)
+
+
 # --- nightly build ------------------------------------------------------------------
 
 STAGED_FOR_BUILD = ("store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns",
@@ -182,11 +200,17 @@ def streaming_ledger(spark: SparkSession, base: str, location: str | None = None
 
 
 def streaming_sales_dedupe(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
-    """Store sales stream with repeated deliveries dropped (first delivery kept)."""
+    """Store sales stream with repeated deliveries dropped (the one loaded first is kept)."""
     root = location or new_location(spark, "streaming_sales_dedupe")
     return feeds.stream_sales_dedupe(spark, base, f"{root}/sales", f"{root}/_checkpoint")
 
 
+def streaming_refund_control(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Returned lines held against their sales as both arrive."""
+    root = location or new_location(spark, "streaming_refund_control")
+    return feeds.stream_refund_control(spark, base, f"{root}/lines", f"{root}/_checkpoint")
+
+
 def streaming_daily_channel_totals(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Per-day, per-channel sales totals kept current from the three sales streams."""
     root = location or new_location(spark, "streaming_daily_totals")

@@ -7,12 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.plans import builds, marts, quality
+from martlet.plans import builds, marts, profile, quality
 from martlet.plans.staging import stage
 from martlet.sources.schemas import LOADED_TABLES
 from martlet.sources.store import new_location
 from martlet.sources.tables import Sources, publish_view
 
+# The raw tables that are delivered.
+PROFILED_TABLES = (
+    "store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns", "inventory",
+    "customers", "warehouse", "date_dim", "item", "promotion", "stores", "reason", "catalog_page", "web_site",
+)
+
 # Natural keys of the delivered fact tables.
 NATURAL_KEYS = {
     "store_sales": ("ss_item_sk", "ss_ticket_number"),
@@ -154,3 +160,8 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
         part = src[table].select(F.lit(table).alias("table_name"), F.col(key).alias("date_sk"), "loaded_at")
         stacked = part if stacked is None else stacked.unionAll(part)
     return quality.late_arrivals(stacked, src["date_dim"])
+
+
+def source_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, nulls, distinct values, smallest and largest value of every column of the raw tables."""
+    return profile.source_profile(Sources(spark, base), PROFILED_TABLES)

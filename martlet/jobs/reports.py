@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import approx, customers, inventory, items, marts, models, recommendations, reports
+from martlet.plans import approx, customers, inventory, items, marts, models, recommendations, reports, restatement
 from martlet.sources.tables import Sources
 
 
@@ -225,3 +225,23 @@ def returns_reason_mix(spark: SparkSession, base: str) -> DataFrame:
 def ledger_net_by_item_month(spark: SparkSession, base: str) -> DataFrame:
     """Net revenue per item and month from line totals."""
     return reports.ledger_net_by_item_month(_src(spark, base))
+
+
+def daily_stock_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Stock on hand per item, warehouse and day, carried forward from the weekly counts."""
+    return inventory.daily_stock_levels(_src(spark, base))
+
+
+def rolling_active_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers of the last 1, 7 and 28 days, for every day, by channel and over all."""
+    return customers.rolling_active_customers(_src(spark, base))
+
+
+def linked_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of customers who order for each other."""
+    return customers.linked_customers(_src(spark, base))
+
+
+def revenue_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of each month as it stood at the end of every later month with loads."""
+    return restatement.revenue_restatement(_src(spark, base))

@@ -10,7 +10,8 @@ REFERENCE_SQL = (
     "stockout_weeks", "inventory_latest_on_hand", "basket_stats_by_store", "ship_lag_by_mode",
     "duplicate_delivery_report", "item_current_version", "promotion_lift", "weekday_sales_pivot",
     "sales_by_valid_item_version", "stock_reconciliation", "customer_360", "outlet_profit_report",
-    "returns_reason_mix", "ledger_net_by_item_month",
+    "returns_reason_mix", "ledger_net_by_item_month", "daily_stock_levels", "rolling_active_customers",
+    "linked_customers", "revenue_restatement", "streaming_refund_control",
 )
 
 

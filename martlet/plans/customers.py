@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.operators.components import components
 from martlet.operators.ranking import add_positions, ntile_score
-from martlet.plans.channels import returns_lines, sales_lines
+from martlet.plans.channels import CHANNELS, returns_lines, sales_lines
 from martlet.plans.reports import item_category, with_date, zero
 from martlet.sources.store import checkpointed
 from martlet.sources.tables import Sources
@@ -24,6 +25,12 @@ from martlet.sources.tables import Sources
 RFM_AS_OF = dt.date(2024, 1, 1)
 D17 = "decimal(17,2)"
 
+#: The account that all customers without one of their own share.
+WALK_IN = 1
+
+#: Numbers of days over which active customers are counted.
+ACTIVE_DAYS = (1, 7, 28)
+
 
 def _buyer_sales(src: Sources, columns: list[str]) -> DataFrame:
     return sales_lines(src, ["buyer_sk", *columns]).where(F.col("buyer_sk").isNotNull()).withColumnRenamed(
@@ -189,3 +196,52 @@ def customer_360(src: Sources) -> DataFrame:
         *columns, "main_channel", "home_store_sk", "home_store_name", "favourite_category", "last_purchase",
         F.coalesce("spend", F.lit(0)).cast("decimal(17,2)").alias("spend"),
     )
+
+
+# --- activity over time ---------------------------------------------------------------
+
+def rolling_active_customers(src: Sources) -> DataFrame:
+    """Distinct buyers of the last 1, 7 and 28 days, for every day from the first to the last purchase, by channel and over all.
+
+    A purchase makes its customer active for so many days, or until the next
+    purchase takes over. Counting where these spells begin and end gives exact
+    numbers from one row per customer and day of purchase, however long the spell.
+    """
+    names = [f"active_{n}" for n in ACTIVE_DAYS]
+    bought = with_date(_buyer_sales(src, ["sold_date_sk"]), src, "sold_date_sk", "day")
+    days = bought.select(F.explode(F.array("channel", F.lit("all"))).alias("channel"), "customer_sk", "day").distinct()
+    following = F.lead("day").over(Window.partitionBy("channel", "customer_sk").orderBy("day"))
+    begin = F.struct("day", F.lit(1).alias("purchases"), *[F.lit(1).alias(c) for c in names])
+    ends = [
+        F.struct(F.least(F.date_add("day", n), "following").alias("day"), F.lit(0).alias("purchases"),
+                 *[F.lit(-1 if m == n else 0).alias(f"active_{m}") for m in ACTIVE_DAYS])
+        for n in ACTIVE_DAYS
+    ]
+    changes = days.withColumn("following", following).select("channel", F.explode(F.array(begin, *ends)).alias("c"))
+    # One row per channel and day at most, so what follows is small.
+    per_day = checkpointed(changes.select("channel", "c.*").groupBy("channel", "day").agg(*[F.sum(c).alias(c) for c in ("purchases", *names)]))
+    span = per_day.where("purchases > 0").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    channels = F.array(*[F.lit(c) for c in (*CHANNELS, "all")])
+    calendar = span.select(F.explode("days").alias("day")).select(F.explode(channels).alias("channel"), "day")
+    so_far = Window.partitionBy("channel").orderBy("day")
+    listed = calendar.withColumn("listed", F.lit(True)).join(per_day, ["channel", "day"], "full")
+    return listed.select("channel", "day", "listed", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in names]).where("listed").drop("listed")
+
+
+# --- customers who order for each other -------------------------------------------------
+
+def linked_customers(src: Sources) -> DataFrame:
+    """Groups of customers joined by orders that one pays for and another receives, directly or through others.
+
+    The shared walk-in account joins nobody. Groups may be of any size: they
+    are found by joins that never gather the links of one customer or group.
+    """
+    orders = sales_lines(src, ["buyer_sk", "ship_customer_sk"], channels=("catalog", "web"))
+    known = orders.where(f"buyer_sk <> ship_customer_sk and {WALK_IN} not in (buyer_sk, ship_customer_sk)")
+    links = checkpointed(known.select(F.least("buyer_sk", "ship_customer_sk").alias("a"), F.greatest("buyer_sk", "ship_customer_sk").alias("b")).distinct())
+    direct = links.select(F.explode(F.array("a", "b")).alias("customer_sk")).groupBy("customer_sk").agg(F.count(F.lit(1)).alias("direct_links"))
+    groups = components(links).select(F.col("node").alias("customer_sk"), F.col("component").alias("group_id"))
+    # A group's smallest customer is not among its other members.
+    members = groups.unionAll(groups.select("group_id", "group_id").distinct())
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").join(direct, "customer_sk").select("customer_sk", "group_id", "group_size", "direct_links")

@@ -61,6 +61,18 @@ def inventory_weekly_change(src: Sources) -> DataFrame:
     return dated.select("item_sk", "warehouse_sk", "count_date", "quantity_on_hand", "previous_quantity", "change")
 
 
+def daily_stock_levels(src: Sources) -> DataFrame:
+    """Stock on hand for every item, warehouse and day: each count holds until the next one, the last until the latest count of all."""
+    counts = with_date(_counts(src), src, "date_sk", "counted_on").groupBy("item_sk", "warehouse_sk", "counted_on").agg(
+        F.max("quantity_on_hand").alias("quantity_on_hand"))
+    latest = with_date(_counts(src), src, "date_sk", "counted_on").select(F.max("counted_on")).scalar()
+    following = F.lead("counted_on").over(Window.partitionBy("item_sk", "warehouse_sk").orderBy("counted_on"))
+    held = counts.withColumn("until", F.coalesce(F.date_sub(following, 1), latest))
+    days = held.withColumn("day", F.explode(F.sequence("counted_on", "until")))
+    return days.select("item_sk", "warehouse_sk", "day", "quantity_on_hand", "counted_on",
+                       F.date_diff("day", "counted_on").alias("days_since_count"))
+
+
 def stockout_weeks(src: Sources) -> DataFrame:
     """Per item: distinct (warehouse, week) counts that found it out of stock, and in how many warehouses."""
     zero = _counts(src).where(F.col("quantity_on_hand") == 0).select("item_sk", "warehouse_sk", "date_sk").distinct()

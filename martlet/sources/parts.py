@@ -44,6 +44,11 @@ class PartedTable:
         newest = rows.where("part is not null").groupBy("part").agg(F.max_by("path", "version").alias("path"))
         return {r["part"]: r["path"] for r in newest.collect() if r["path"]}
 
+    def replaced(self) -> list[str]:
+        """Folders that were part of the table once and no longer are."""
+        current = set(self.parts().values())
+        return sorted(r["path"] for r in self._manifest().where("path is not null").select("path").distinct().collect() if r["path"] not in current)
+
     def read(self, schema, only: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of all parts, or ``only`` of some; no other folder is opened."""
         paths = self.parts(version)

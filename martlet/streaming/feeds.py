@@ -8,17 +8,19 @@ sink that is exactly-once across restarts (the file sink's commit log, or
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from martlet.functions.keys import row_hash
 from martlet.plans import marts
-from martlet.plans.channels import SALES_FIELDS, SALES_TABLE
-from martlet.sources.schemas import declared_schema
+from martlet.plans.builds import latest_per_key
+from martlet.plans.channels import CHANNELS, RETURNS_FIELDS, RETURNS_TABLE, SALES_FIELDS, SALES_TABLE
+from martlet.sources.parts import PartedTable
+from martlet.sources.schemas import LOADED_AT, declared_schema
 from martlet.sources.store import VersionedTable
 from martlet.sources.tables import read_source, table_path
 
@@ -75,41 +77,82 @@ def stream_ledger(spark: SparkSession, base: str, sink: str, checkpoint: str) ->
     return spark.read.schema(ledger.schema).parquet(sink)
 
 
-# --- first delivery of each store sales line ---------------------------------------
+# --- groups that later rows can change ------------------------------------------------
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a ticket line the first time the line is seen; later copies are dropped."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("loaded_at", kind="stable").head(1)
-    state.update((True,))
-    yield first
+def keep_groups(groups: DataFrame, key: Sequence[str], location: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregation to the end of its input and return the latest row of each group.
 
+    Each micro-batch adds the groups that it changed as a part of its own and
+    rewrites nothing. A batch that is repeated after a restart is recognised by its number.
+    """
+    table = PartedTable(groups.sparkSession, location)
 
-def stream_sales_dedupe(spark: SparkSession, base: str, sink: str, checkpoint: str) -> DataFrame:
-    """Store sales with repeated deliveries dropped: one row per (item, ticket), the first delivery.
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        head = table.latest()
+        if head is None or int(head[1]) < batch_id:
+            numbered = batch.withColumn("_batch_", F.lit(batch_id).cast("long"))
+            table.commit([(str(batch_id), table.write(numbered, F.lit(str(batch_id))))])
 
-    The seen-line flag lives in the streaming state store (checkpointed), so a
-    re-delivery is dropped however late it arrives and a restart re-emits
-    nothing.
-    """
-    schema = declared_schema("store_sales", with_loaded_at=True)
-    stream = StreamSources(spark, base)["store_sales"]
-    deduped = stream.groupBy("ss_item_sk", "ss_ticket_number").applyInPandasWithState(
-        _first_delivery, schema, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout,
-    )
     query = (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
+        groups.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(commit)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return spark.read.schema(schema).parquet(sink)
+    schema = T.StructType([*groups.schema, T.StructField("_batch_", T.LongType())])
+    return latest_per_key(table.read(schema), key, "_batch_").drop("_batch_")
+
+
+def stream_sales_dedupe(spark: SparkSession, base: str, location: str, checkpoint: str) -> DataFrame:
+    """Store sales with repeated deliveries dropped: one row per (item, ticket), the one loaded first.
+
+    The earliest row of each line is kept in the checkpointed state, so the order in
+    which files arrive does not matter, however late a delivery comes.
+    """
+    stream = StreamSources(spark, base)["store_sales"]
+    key = ("ss_item_sk", "ss_ticket_number")
+    others = [c for c in stream.columns if c not in key]
+    first = stream.groupBy(*key).agg(F.min_by(F.struct(*others), "loaded_at").alias("first")).select(*key, "first.*")
+    return keep_groups(first.select(*stream.columns), key, location, checkpoint)
+
+
+def _refund_events(streams: StreamSources) -> DataFrame:
+    """Sold and returned quantities of all channels; of a return also what tells it from other returns of its line."""
+    parts = []
+    for channel in CHANNELS:
+        sold, returned = SALES_FIELDS[channel], RETURNS_FIELDS[channel]
+        parts.append(streams[SALES_TABLE[channel]].select(
+            F.lit(channel).alias("channel"), F.col(sold["item_sk"]).alias("item_sk"), F.col(sold["number"]).alias("number"),
+            F.lit(True).alias("is_sale"), F.col(sold["quantity"]).alias("quantity"), F.lit(None).cast("struct<a:long,b:long>").alias("row"),
+        ))
+        returns = streams[RETURNS_TABLE[channel]]
+        parts.append(returns.select(
+            F.lit(channel), F.col(returned["item_sk"]), F.col(returned["number"]), F.lit(False), F.col(returned["return_quantity"]),
+            row_hash([c for c in returns.columns if c != LOADED_AT]),
+        ))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def stream_refund_control(spark: SparkSession, base: str, location: str, checkpoint: str) -> DataFrame:
+    """Every returned line with what was sold and returned of it: ``covered``, ``exceeds``, ``unknown`` quantity or ``no_sale``.
+
+    Sales and returns may arrive in any order and at any time; each updates its
+    line. Rows seen before are dropped by the state of the stream, so repeated deliveries count once.
+    """
+    events = _refund_events(StreamSources(spark, base)).dropDuplicates()
+    key = ("channel", "item_sk", "number")
+    lines = events.groupBy(*key).agg(
+        F.max(F.when(F.col("is_sale"), F.col("quantity"))).alias("sold_quantity"),
+        F.coalesce(F.sum(F.when(~F.col("is_sale"), F.col("quantity"))), F.lit(0)).alias("returned_quantity"),
+        F.max("is_sale").alias("is_sold"), F.min("is_sale").alias("only_sold"),
+    ).where("not only_sold")
+    status = (
+        F.when(~F.col("is_sold"), "no_sale").when(F.col("sold_quantity").isNull(), "unknown")
+        .when(F.col("returned_quantity") > F.col("sold_quantity"), "exceeds").otherwise("covered")
+    )
+    return keep_groups(lines.select(*key, "sold_quantity", "returned_quantity", status.alias("status")), key, location, checkpoint)
 
 
 # --- running per-day channel totals ---------------------------------------------------

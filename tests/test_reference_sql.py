@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from martlet.jobs import ledger, quality, reports
+from martlet.jobs import builds, ledger, quality, reports
 from martlet.plans import REFERENCE_SQL, reference_sql
 from tests.helpers import bag
 
@@ -33,6 +33,11 @@ JOBS = {
     "outlet_profit_report": reports.outlet_profit_report,
     "returns_reason_mix": reports.returns_reason_mix,
     "ledger_net_by_item_month": reports.ledger_net_by_item_month,
+    "daily_stock_levels": reports.daily_stock_levels,
+    "rolling_active_customers": reports.rolling_active_customers,
+    "linked_customers": reports.linked_customers,
+    "revenue_restatement": reports.revenue_restatement,
+    "streaming_refund_control": builds.streaming_refund_control,
 }
 
 TABLES = ("store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns", "web_returns",
