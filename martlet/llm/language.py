@@ -76,13 +76,15 @@ def _scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(point < 0x20000, _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, point, "right") - 1], SCRIPTS.index("han"))
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 20_000) -> LanguageModel | None:
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 20_000, key: str | None = None) -> LanguageModel | None:
     """Learn from the rows of ``labelled`` that have a text and a language; None if there are none.
 
-    About ``sample_rows`` of them are read at most, chosen by a hash of the text.
+    About ``sample_rows`` of them are read at most. key: a column that tells rows
+    apart. Without it the sample is drawn by text, and copies of one text are all
+    in it or all left out.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = bounded_sample(rows, F.col("text"), sample_rows)
+    rows = bounded_sample(labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), F.col(key or text), sample_rows)
+    rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams: dict[str, np.ndarray] = {}

@@ -180,14 +180,16 @@ def best_threshold(values: np.ndarray, labels: np.ndarray) -> float | None:
     return float((values[order[best]] + below) / 2)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str | None = None, sample_rows: int = 16_000) -> ToxicityModel | None:
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str | None = None, sample_rows: int = 16_000, key: str | None = None) -> ToxicityModel | None:
     """Train on about ``sample_rows`` rows of ``labelled`` that have a label (0 or 1); None if either label is missing.
 
     A quarter of the sample calibrates the thresholds. lang: the column that
-    names the language a threshold is for; it never enters a score.
+    names the language a threshold is for; it never enters a score. key: a
+    column that tells rows apart. Without it the sample is drawn by text, and
+    copies of one text are all in it or all left out.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
-    rows = bounded_sample(rows, F.coalesce("text", F.lit("")), sample_rows)
+    rows = bounded_sample(labelled.where(F.col(label).isNotNull()), F.col(key) if key else F.coalesce(text, F.lit("")), sample_rows)
+    rows = rows.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
