@@ -19,7 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those in no language that the labelled documents have."""
-    return language.with_language(docs, language.fit(docs), LEAST_LANGUAGE_SCORE)
+    return language.with_language(docs, language.fit(docs, key="doc_id"), LEAST_LANGUAGE_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
