@@ -12,6 +12,10 @@ REFERENCE_SQL = (
     "sales_by_valid_item_version", "stock_reconciliation", "customer_360", "outlet_profit_report",
     "returns_reason_mix", "ledger_net_by_item_month", "daily_stock_levels", "rolling_active_customers",
     "linked_customers", "revenue_restatement", "streaming_refund_control",
+    "late_arrival_report", "sales_rollup_channel_year_month", "top_items_by_category",
+    "category_year_over_year", "sales_returns_matched", "customer_lifetime_value", "customer_rfm_segments",
+    "customer_running_spend", "customer_return_ratio", "customer_cohort_retention", "inventory_weekly_change",
+    "inventory_weeks_of_cover", "item_version_check", "item_pair_affinity",
 )
 
 
