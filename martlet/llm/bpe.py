@@ -7,7 +7,10 @@ import os
 import re
 from functools import cache, partial
 
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE splits a text before it merges bytes.
@@ -62,3 +65,13 @@ def _encode(own: tiktoken.Encoding, text: str) -> list[int]:
         ids += own.encode_ordinary(text[at : run.start()]) + own._encode_single_piece(text[run.start() : end])
         at = end
     return ids + own.encode_ordinary(text[at:])
+
+
+def token_count(text: Column, folder: str | None = None) -> Column:
+    """How many token ids a text has; a null text has none."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        encode = encoder_with_special(folder)
+        return pa.array([len(encode(value.as_py() or "")) for value in texts], pa.int64())
+
+    return F.arrow_udf(count, "long")(text)
