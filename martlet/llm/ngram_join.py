@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ from martlet.llm.textarrays import mix, shingles, slices, words
 from martlet.operators.components import components
 from martlet.sources.store import checkpointed
 
-#: Sketches compared in one task at once; larger groups are dealt over tasks in pairs of blocks.
+#: Sketches compared in one task at once; larger groups are dealt over tasks in blocks.
 BLOCK = 4096
+#: So many members of a larger group are in each of its blocks.
+HUBS = 4
 #: Rows of groups with the same leader that one task gets, give or take the size of a group.
 TASK_ROWS = 1 << 16
 #: The top bits of a key that the filter of repeated keys looks at. The filter takes 32 MB.
@@ -225,11 +228,22 @@ class Linker:
             self.apart.add(pair)
             return False
         self.links.append((self.ids[pair[0]], self.ids[pair[1]]))
-        old, new = sorted((self.joined[a], self.joined[b]), key=lambda x: len(self.members[x]))
-        self.joined[self.members[old]] = new
-        self.members[new] += self.members.pop(old)
+        self._join(a, b)
         return True
 
+    def _join(self, a: int, b: int) -> None:
+        if self.joined[a] != self.joined[b]:
+            old, new = sorted((self.joined[a], self.joined[b]), key=lambda x: len(self.members[x]))
+            self.joined[self.members[old]] = new
+            self.members[new] += self.members.pop(old)
+
+    def know(self, documents: list[int], components: list[int]) -> None:
+        """Take documents of the same component as joined."""
+        first: dict[int, int] = {}
+        for document, component in dict(zip(documents, components)).items():
+            for i in self.rows[document]:
+                self._join(first.setdefault(component, i), i)
+
     def search(self, documents: list[int], band: int) -> None:
         """Join all documents of a group that links join. Each is compared with those that are not joined to it yet."""
         own = np.array([i for d in dict.fromkeys(documents) for i in self.rows[d]])
@@ -250,18 +264,51 @@ class Linker:
 def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Links ``a, b`` that join all documents of each group that any links join.
 
-    Groups with the same leader share a task, as they share most documents, or
-    several tasks if they have more than TASK_ROWS rows. Groups over BLOCK are
-    dealt out so that any two members meet in some task.
+    Groups over BLOCK are searched block by block, with a few members of the
+    group in every block. As near copies are near these too, that joins most of
+    a family across all blocks. What is not joined to the largest part of its
+    group by then meets the whole group in a second search, so that no link is
+    missed.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), "blocks").cast("int"))
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))
-    rows = rows.withColumn("other", F.explode(other)).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    led = groups.groupBy("leader").agg(F.ceil(F.count("*") / TASK_ROWS).alias("shares"))
-    n_tasks = max(4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups.count() // TASK_ROWS)
+    dealt = groups.withColumn("blocks", blocks).withColumn("low", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("high", F.col("low"))
+    columns = ["key", "leader", "low", "high", "doc_id"]
+    large = dealt.where("blocks > 1")
+    hubs = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)]))
+    shared = large.groupBy("key", "leader", "blocks").agg(hubs.alias("hubs"))
+    if shared.isEmpty():
+        return _search(dealt.select(*columns, F.lit(None).cast("long").alias("component")), docs, rule)
+    everywhere = shared.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("high", F.col("low"))
+    rows = dealt.select(*columns).unionByName(everywhere.withColumn("doc_id", F.explode("hubs")).select(*columns))
+    found = checkpointed(_search(rows.withColumn("component", F.lit(None).cast("long")), docs, rule))
+    return found.unionByName(_search(_left_over(large, found), docs, rule))
+
+
+def _left_over(large: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of blocks in which the members that ``found`` does not join to the largest part of their group meet all others."""
+    joined = components(found).withColumnRenamed("node", "doc_id")
+    large = checkpointed(large.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    parts = large.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+    rows = large.drop("high").join(main.where("others > 0"), "key").withColumn("other_blocks", F.ceil(F.col("others") / BLOCK).cast("int"))
+    met = F.transform(F.sequence(F.lit(0), F.col("other_blocks") - 1), lambda other: F.struct(other.alias("low"), F.col("low").alias("high")))
+    own = F.pmod(F.xxhash64("doc_id"), "other_blocks").cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.struct(own.alias("low"), block.alias("high")))
+    pairs = F.when(F.col("component") == F.col("main"), met).otherwise(F.array_union(met, meets))
+    return rows.select("key", "leader", "doc_id", "component", F.explode(pairs).alias("pair")).select("key", "leader", "pair.low", "pair.high", "doc_id", "component")
+
+
+def _search(rows: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Links ``a, b`` that join all documents with the same ``key``, ``low`` and ``high`` that any links join; those with the same ``component`` are joined already.
+
+    Groups with the same leader share a task, as they share most documents, or
+    several tasks if they have more than TASK_ROWS rows.
+    """
+    led = rows.groupBy("leader").agg(F.ceil(F.count("*") / TASK_ROWS).alias("shares"))
+    n_tasks = max(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // TASK_ROWS)
     share = F.pmod(F.xxhash64("key"), "shares")
-    rows = rows.join(small_side(led), "leader").withColumn("task", F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))).select("task", "key", "low", "high", "doc_id")
+    task = F.pmod(F.xxhash64("leader", share, "low", "high"), F.lit(n_tasks))
+    rows = rows.join(small_side(led), "leader").withColumn("task", task).select("task", "key", "low", "high", "doc_id", "component")
     wanted = small_side(rows.select(F.col("task").alias("text_task"), "doc_id").distinct())
     needed = docs.join(wanted, "doc_id").select("text_task", "doc_id", "text")
 
@@ -270,6 +317,8 @@ def _links(groups: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
         linker = Linker(texts.column("doc_id").to_pylist(), texts.column("text").combine_chunks(), rule)
         names = ["key", "low", "high"]
         groups = groups.sort_by([(c, "ascending") for c in [*names, "doc_id"]])
+        known = groups.filter(pc.is_valid(groups.column("component")))
+        linker.know(known.column("doc_id").to_pylist(), known.column("component").to_pylist())
         keys, ids = np.stack([groups.column(c).to_numpy() for c in names]), groups.column("doc_id").to_pylist()
         cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(ids)]
         for a, b in zip(cuts, cuts[1:]):
