@@ -39,8 +39,10 @@ _RANGE_STARTS = np.array([start for start, _ in SCRIPT_RANGES])
 _RANGE_SCRIPTS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
 TABLE_BITS = 17
-#: Bytes of text labelled at once. The scores of a byte take dozens of bytes.
+#: Bytes of text labelled at once.
 SLICE = 1 << 20
+#: Words whose letters are scored at once. The scores of a letter take dozens of bytes.
+WORDS_AT_ONCE = 1 << 14
 #: More than the scores of any text add up to; keeps the running sums of neighbouring texts apart.
 _APART = 1e8
 
@@ -180,16 +182,24 @@ def label_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.nd
     n, width = len(texts), len(model.languages)
     if not len(starts):
         return [UNDETERMINED] * n, np.zeros(n), [[] for _ in range(n)], np.zeros(n, bool)
-    per_byte = model.scores[trigram]
-    per_byte[data == 32] = 0
-    scores = np.add.reduceat(per_byte, starts).astype(np.float32)
+    blocks = [slice(a, a + WORDS_AT_ONCE) for a in range(0, len(starts), WORDS_AT_ONCE)]
+    scores = np.empty((len(starts), width), np.float32)
+    for block in blocks:
+        first, end = starts[block][0], ends[block][-1]
+        per_letter = model.scores[trigram[first:end]]
+        per_letter[data[first:end] == 32] = 0
+        scores[block] = np.add.reduceat(per_letter, starts[block] - first)
     scores[~model.allowed[_scripts(data, starts)]] = -30
     labels = viterbi(scores, bounds, model.switch_penalty)
     amount = np.zeros((n, width))
     owner = np.repeat(np.arange(n), np.diff(bounds))
     np.add.at(amount, (owner, labels), ends - starts)
-    explained = model.familiar[trigram[data != 32], np.repeat(labels, ends - starts)]
-    fits = np.bincount(np.repeat(owner, ends - starts), explained, n) >= 0
+    explained = np.zeros(n)
+    for block in blocks:
+        first, end, sizes = starts[block][0], ends[block][-1], (ends - starts)[block]
+        own = trigram[first:end][data[first:end] != 32]
+        explained += np.bincount(np.repeat(owner[block], sizes), model.familiar[own, np.repeat(labels[block], sizes)], n)
+    fits = explained >= 0
     best = amount.argmax(1)
     evidence = np.zeros((n, width))
     np.add.at(evidence, owner, scores * (labels == best[owner])[:, None])

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -71,6 +72,19 @@ def test_viterbi_equals_plain_search():
             assert reached == pytest.approx(value.max(), abs=1e-3)
 
 
+def test_labelling_takes_little_memory():
+    rng = np.random.default_rng(0)
+    texts = pa.array(sentences(1, ["la", "mi", "do", "re"], 1000, 180))
+    scores = rng.normal(0, 0.01, (1 << language.TABLE_BITS, 8)).astype(np.float32)
+    model = language.LanguageModel(tuple("abcdefgh"), scores, scores, np.ones((len(language.SCRIPTS), 8), bool))
+    language.label_batch(texts[:5], model)
+    tracemalloc.start()
+    language.label_batch(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 55 * texts.nbytes
+
+
 def test_samples_stay_bounded_when_a_text_has_very_many_copies(spark):
     docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'copy', cast(id as string)) as text")
     n = bounded_sample(docs, F.col("doc_id"), 3000).groupBy("text").count().collect()
