@@ -7,8 +7,7 @@ with most letters in its spans is that of the text. Whether a text is in a known
 language at all is told by how likely its trigrams are in the languages of its
 spans, compared with labelled texts.
 
-The counts are learnt from a bounded sample of labelled texts
-(``sample_rows``); every text is labelled whole.
+The counts are those of all labelled texts; every text is labelled whole.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.llm.sampling import bounded_sample
 from martlet.llm.textarrays import letters, runs, slices, text_bytes
 
 UNDETERMINED = "und"
@@ -78,15 +76,9 @@ def _scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(point < 0x20000, _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, point, "right") - 1], SCRIPTS.index("han"))
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 20_000, key: str | None = None) -> LanguageModel | None:
-    """Learn from the rows of ``labelled`` that have a text and a language; None if there are none.
-
-    About ``sample_rows`` of them are read at most. key: a column that tells rows
-    apart. Without it the sample is drawn by text, and copies of one text are all
-    in it or all left out.
-    """
-    rows = bounded_sample(labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), F.col(key or text), sample_rows)
-    rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel | None:
+    """Learn from all rows of ``labelled`` that have a text and a language; None if there are none."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams: dict[str, np.ndarray] = {}

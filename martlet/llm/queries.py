@@ -22,7 +22,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of every document, learnt from two thirds of them; ``held_out`` marks the last third."""
     docs = table(spark, base, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    model = language.fit(docs.where(~held_out), key="doc_id")
+    model = language.fit(docs.where(~held_out))
     return language.identify(docs, model, ["doc_id", held_out.alias("held_out")])
 
 
@@ -34,7 +34,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     labels = table(spark, base, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
-    model = toxicity.fit(docs.select("doc_id", "text", "lang").join(labels, "doc_id"), lang="lang", key="doc_id")
+    model = toxicity.fit(docs.where(~held_out), lang="lang", key="doc_id", labels=labels)
     scored = toxicity.score(docs, model, ["doc_id", held_out.alias("held_out")], lang="lang")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.OPERATING_POINT).cast("int").alias("predicted"), "toxic")
 

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, the only rows that classifiers are fitted on."""
+"""Bounded samples of rows, for a look at a large table. The classifiers learn from all rows."""
 
 from __future__ import annotations
 

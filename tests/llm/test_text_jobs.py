@@ -106,6 +106,19 @@ def test_toxicity_is_learnt_from_words(spark):
     assert toxicity.fit(spark.createDataFrame([("a", 0)], "text string, toxic int")) is None
 
 
+def test_classifiers_learn_from_every_labelled_text(spark, monkeypatch):
+    # Made-up words stand for texts; one text in each of 20 languages, and ten toxic texts, among 40,000 others.
+    docs = spark.range(40_000).selectExpr("id as doc_id", "concat('la mi ', id) as text", "if(id % 2000 = 7, concat('l', id), 'xx') as lang")
+    assert len(language.fit(docs).languages) == 21
+    monkeypatch.setattr(toxicity, "PACK_BYTES", 200_000)
+    docs = docs.withColumn("text", F.expr("if(doc_id % 4000 = 7, 'la grumf', text)"))
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 4000 = 7 as int) as toxic")
+    model = toxicity.fit(docs, key="doc_id", labels=labels)
+    word = toxicity.hashed_words(pa.array(["grumf"]))[0][0]
+    # Ten texts have the word, and those that train all count: half of them would not reach this weight.
+    assert model.embedding[word, 0] > 1.5
+
+
 def test_quality_counts_equal_plain_counts(spark):
     texts = [*ODD, "a b c a b c", "x y z\nx y z\n\nq", "#1 & <b>", "é à b"]
     docs = frame(spark, texts)
