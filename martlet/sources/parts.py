@@ -75,14 +75,16 @@ def merge_latest(table: PartedTable, rows: DataFrame, key: Sequence[str], order:
     Only the buckets that ``rows`` fall in are read and written again. Their
     number is that of the session's shuffle partitions when the table is made.
     """
-    rows = checkpointed(rows)
     parts = table.parts()
     n = int(next(iter(parts)).split("-")[1]) if parts else int(table.spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.concat(F.pmod(F.xxhash64(*key), F.lit(n)).cast("string"), F.lit(f"-{n}"))
-    touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-    both = table.read(rows.schema, touched).unionByName(rows).withColumn("_bucket_", bucket)
+    bucket = F.concat_ws("-", F.pmod(F.xxhash64(*key), F.lit(n)), F.lit(n))
+    both, tasks = rows, n
+    if parts:
+        rows = checkpointed(rows)
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        both, tasks = table.read(rows.schema, touched).unionByName(rows), min(n, len(touched) or 1)
     others = [c for c in rows.columns if c not in key]
-    # Dealt by bucket, so that the grouping needs no other shuffle and each bucket is written by one task.
-    kept = both.repartition(min(n, len(touched) or 1), "_bucket_").groupBy("_bucket_", *key).agg(F.max_by(F.struct(*others), order).alias("_row_"))
-    written = table.write(kept.select("_bucket_", *key, "_row_.*").select(*rows.columns), bucket)
+    # Dealt by bucket, so that the grouping needs no other shuffle and each bucket is written by one task, in the order of the grouping.
+    kept = both.withColumn(_PART, bucket).repartition(tasks, _PART).groupBy(_PART, *key).agg(F.max_by(F.struct(*others), order).alias("_row_"))
+    written = table.write(kept.select(_PART, *key, "_row_.*").select(*rows.columns, _PART), F.col(_PART))
     table.commit([(mark, written)])

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from martlet.plans import builds as stored_builds
 from martlet.plans import inventory, marts
 from martlet.plans.quality import ConformanceError, checked_sources
 from martlet.sources.parts import PartedTable, merge_latest
+from martlet.sources.schemas import declared_schema
 from martlet.sources.tables import Sources
 
 
@@ -50,6 +52,36 @@ def test_merges_do_not_depend_on_how_loads_are_split(spark, data_dir, tmp_path):
     assert rows_of(whole.select(key)) == rows_of(everything.groupBy(key[:2]).agg(F.max("loaded_at")))
 
 
+def sold(spark, loads):
+    """Sources with only store sales: (item, ticket, price, year of the load)."""
+    lines = [{"ss_item_sk": i, "ss_ticket_number": t, "ss_sales_price": Decimal(p), "loaded_at": dt.datetime(year, 6, 1, tzinfo=dt.timezone.utc)} for i, t, p, year in loads]
+    return {t: spark.createDataFrame(lines if t == "store_sales" else [], declared_schema(t, with_loaded_at=t in marts.FACTS)) for t in (*marts.FACTS, *ledger.LOOKUPS)}
+
+
+def test_catching_up_on_many_cutoffs_writes_the_stored_ledger_once(spark, tmp_path, monkeypatch):
+    # Every year delivers the first ten lines again and ten new ones.
+    src = sold(spark, [(i, 1, year - 2000, year) for year in range(2020, 2024) for i in (*range(10), *range(10 * (year - 2019), 10 * (year - 2018)))])
+    cuts = [dt.datetime(year, 1, 1) for year in range(2021, 2025)]
+    want = sorted([23] * 10 + [year - 2000 for year in range(2020, 2024) for _ in range(10)])
+
+    found = stored_builds.merge_ledger_batches(spark, src, str(tmp_path / "whole"), cuts)
+    assert sorted(int(r.transaction_amount) for r in found.collect()) == want
+    assert PartedTable(spark, str(tmp_path / "whole")).replaced() == []
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    location = str(tmp_path / "stopped")
+    stored_builds.merge_ledger_batches(spark, src, location, cuts[:1])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(stored_builds, "merge_latest", stop)
+        stored_builds.merge_ledger_batches(spark, src, location, cuts[:3])
+    for _ in range(2):
+        found = stored_builds.merge_ledger_batches(spark, src, location, cuts)
+        assert sorted(int(r.transaction_amount) for r in found.collect()) == want
+    assert PartedTable(spark, location).marks() == [cuts[0].isoformat(), cuts[3].isoformat()]
+
+
 def test_a_backfill_empties_days_without_rows_and_leaves_others(spark, data_dir, tmp_path):
     src = Sources(spark, f"{data_dir}/sf0.001")
     table = PartedTable(spark, str(tmp_path / "ledger"))
